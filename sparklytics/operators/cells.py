@@ -50,7 +50,7 @@ def add_to_integer_cells(target: DataFrame, increments: DataFrame, run_ts: int,
     ok = F.coalesce(ok, F.lit(False))
     added = matched.where(ok).select(
         "row_key", F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"),
-        (F.col("current").cast("bigint") + F.col("delta")).cast("string").alias("value"),
+        (F.col("current").try_cast("bigint") + F.col("delta")).cast("string").alias("value"),
         F.lit(run_ts).cast("bigint").alias("ts"))
     quarantine = matched.where(~ok).select("row_key", "current", "delta")
     return target.select(*CELL_COLUMNS).unionByName(added), quarantine
@@ -62,5 +62,5 @@ def integer_increments(source_cells: DataFrame, family: str = "cf",
     newest = newest_cell(source_cells, family, qualifier, "value")
     ok = F.coalesce(is_integer_text("value") & F.col("value").try_cast("bigint").isNotNull(),
                     F.lit(False))
-    good = newest.where(ok).select("row_key", F.col("value").cast("bigint").alias("delta"))
+    good = newest.where(ok).select("row_key", F.col("value").try_cast("bigint").alias("delta"))
     return good, newest.where(~ok)

@@ -112,7 +112,7 @@ def numbered_field_cells(lines: DataFrame, order: list, prefix: str = "row",
     cells_out = numbered.select(
         F.concat(F.lit(prefix), (F.col("__pos") - 1).cast("string")).alias("row_key"),
         F.explode(F.array(*[F.struct(F.lit(q).alias("qualifier"),
-                                     F.col("__f")[i].alias("value"))
+                                     F.try_element_at(F.col("__f"), F.lit(i + 1)).alias("value"))
                             for i, q in enumerate(qualifiers)])).alias("c"))
     out = cells_out.select("row_key", F.lit(family).alias("family"), "c.qualifier", "c.value",
                            F.lit(0).cast("bigint").alias("ts"))
