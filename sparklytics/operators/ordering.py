@@ -55,12 +55,13 @@ def global_positions(df: DataFrame, order: Sequence[Column | str],
 
 
 def running_totals(df: DataFrame, order: Sequence[Column | str],
-                   sums: Sequence[str], suffix: str = "_cum") -> DataFrame:
+                   sums: Sequence[str], suffix: str = "_cum",
+                   position_col: str | None = None) -> DataFrame:
     """Inclusive running sums of ``sums`` in the global order ``order``.
 
     Meant for tables already reduced to one row per distinct order key
     (thresholds, distinct values); each row gets ``<col><suffix>`` totals of
-    itself and every earlier row.
+    itself and every earlier row, and optionally its 1-based position.
     """
     numbered = global_positions(df, order, "__pos")
     part = F.floor((F.col("__pos") - 1) / F.lit(1 << 20)).alias("__blk")
@@ -76,6 +77,8 @@ def running_totals(df: DataFrame, order: Sequence[Column | str],
     out = blocked.join(F.broadcast(block_offsets), "__blk")
     for c in sums:
         out = out.withColumn(f"{c}{suffix}", F.col(f"__bo_{c}") + F.sum(c).over(within))
+    if position_col is not None:
+        out = out.withColumnRenamed("__pos", position_col)
     return out.drop("__blk", "__pos", *[f"__bo_{c}" for c in sums])
 
 
