@@ -36,27 +36,44 @@ def duck_rows(folder: str, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+def _plain(v):
     if hasattr(v, "toArray"):
-        return tuple(_norm(float(x), digits) for x in v.toArray())
+        return tuple(float(x) for x in v.toArray())
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
 
 
-def normalise(rows, digits=6):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=repr)
+def _sort_key(v, digits):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else round(v, digits) + 0.0
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x, digits) for x in v)
+    return v
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        if math.isnan(a):
+            return isinstance(b, float) and math.isnan(b)
+        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def normalise(rows, digits=4):
+    out = [tuple(_plain(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: repr(_sort_key(r, digits)))
 
 
-def assert_same_rows(spark_df, expected_rows, digits=6):
+def assert_same_rows(spark_df, expected_rows, digits=4):
     got = normalise([tuple(r) for r in spark_df.collect()], digits)
     exp = normalise(expected_rows, digits)
     assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
-    assert got == exp
+    bad = [(g, e) for g, e in zip(got, exp) if not _close(g, e)]
+    assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
