@@ -94,3 +94,8 @@ def test_rank_unseen_excludes_seen_and_orders(spark):
     got = sorted(map(tuple, movie_recs.recommend_for(users, factors, catalogue, seen, 2).collect()))
     assert got == [(1, 1, 10, "a", 3.0), (1, 2, 11, "b", 2.0),
                    (2, 1, 12, "c", 1.0), (2, 2, 13, "d", 1.0)]
+
+
+@pytest.mark.parametrize("folder", [SMALL, ODD])
+def test_feed_windows_match_sql(spark, folder):
+    assert_same_rows(feed.feed_window_rows(spark, folder), duck_rows(folder, feed.FEED_WINDOW_ROWS_SQL))
