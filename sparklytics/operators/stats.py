@@ -203,3 +203,21 @@ def class_distribution(df: DataFrame, label: str) -> DataFrame:
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
     everything = Window.partitionBy()  # over the per-label counts only
     return counts.select(label, "n", (F.col("n") / F.sum("n").over(everything)).alias("share"))
+
+
+def ks_normal(df: DataFrame, value: str, mean: float = 0.0, sd: float = 1.0) -> DataFrame:
+    """Two-sided one-sample KS test against N(mean, sd) with Spark's own test.
+
+    The statistic and p-value come from ``pyspark.ml.stat.KolmogorovSmirnovTest``
+    (a distributed sort of the sample); n is counted alongside.
+    """
+    from pyspark.ml.stat import KolmogorovSmirnovTest
+
+    sample = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("x"))
+    n = sample.count()
+    spark = df.sparkSession
+    if n == 0:
+        return spark.createDataFrame([(0, None, None)], "n BIGINT, statistic DOUBLE, p_value DOUBLE")
+    res = KolmogorovSmirnovTest.test(sample, "x", "norm", float(mean), float(sd)).first()
+    return spark.createDataFrame([(n, float(res["statistic"]), float(res["pValue"]))],
+                                 "n BIGINT, statistic DOUBLE, p_value DOUBLE")

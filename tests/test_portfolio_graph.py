@@ -73,3 +73,17 @@ def test_graph_small_case(spark):
     ids = {r["id"]: r["name"] for r in v.collect()}
     assert ids == {2: "c1", 4: "c2", 3: "s1", 6: None, 5: None}
     assert sorted(r["id"] for r in G.filter_vertices(v).collect()) == [2, 3]
+
+
+def test_ks_normal_small_case(spark):
+    from sparklytics.operators import stats
+    df = spark.createDataFrame([(v,) for v in [0.1, 0.15, 0.2, 0.3, 0.25]], "x double")
+    row = stats.ks_normal(df, "x").first()
+    assert row["n"] == 5
+    assert row["statistic"] == pytest.approx(0.539828, abs=1e-6)
+    assert row["p_value"] == pytest.approx(0.068215, abs=1e-4)
+
+
+def test_ks_normal_on_scenarios(spark):
+    row = P.first_factor_ks(spark, SMALL).first()
+    assert row["n"] > 0 and 0 <= row["statistic"] <= 1 and 0 <= row["p_value"] <= 1
