@@ -9,6 +9,7 @@ squared distances, and the first minimum wins, so ties go to the lower index.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.functions import array_to_vector
@@ -73,15 +74,22 @@ def kmeans_with_sizes(points: DataFrame, k: int, iterations: int, seed: int,
 
 
 def cost_sweep(points: DataFrame, ks: Sequence[int], iterations: int, seed: int,
-               col: str = "point") -> DataFrame:
-    """Cost for each k over one persisted input (the elbow table)."""
+               col: str = "point", parallelism: int = 4) -> DataFrame:
+    """Cost for each k over one persisted input (the elbow table).
+
+    Each k is an independent fit; up to ``parallelism`` fits run at once from
+    driver threads, as Spark ML's tuning estimators do.
+    """
     spark = points.sparkSession
     cached = points.select(col).persist()
-    rows = []
+
+    def one(k: int) -> tuple[int, float]:
+        centres = fit_kmeans_centres(cached, k, iterations, seed, col)
+        return k, float(cost(cached, centres, col).first()["cost"] or 0.0)
+
     try:
-        for k in ks:
-            centres = fit_kmeans_centres(cached, k, iterations, seed, col)
-            rows.append((k, float(cost(cached, centres, col).first()["cost"] or 0.0)))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(one, list(ks)))
     finally:
         cached.unpersist()
     return spark.createDataFrame(rows, "k INT, cost DOUBLE")
