@@ -87,3 +87,14 @@ def test_ks_normal_small_case(spark):
 def test_ks_normal_on_scenarios(spark):
     row = P.first_factor_ks(spark, SMALL).first()
     assert row["n"] > 0 and 0 <= row["statistic"] <= 1 and 0 <= row["p_value"] <= 1
+
+
+@pytest.mark.parametrize("k", [1, 7, 150, 299, 300])
+def test_kth_smallest_against_sorting(spark, k):
+    import random
+    rng = random.Random(5)
+    values = [float(rng.randint(0, 40)) for _ in range(300)]  # many ties
+    df = spark.createDataFrame([(v,) for v in values], "value double")
+    assert P.kth_smallest(df, "value", k, 300) == sorted(values)[k - 1]
+    # a band too narrow to hold rank k takes the exact ranking path
+    assert P.kth_smallest(df, "value", k, 300, relative_error=1e-9) == sorted(values)[k - 1]

@@ -60,3 +60,13 @@ def test_kernel_density_small_case(spark):
     assert got[-1.0] == pytest.approx(0.041459, abs=1e-6)
     assert got[2.0] == pytest.approx(0.079020, abs=1e-6)
     assert got[5.0] == pytest.approx(0.089629, abs=1e-6)
+
+
+def test_split_fields_follows_java_rules(spark):
+    from sparklytics.functions.strings import split_fields
+    cases = {"a,,b,,": ["a", "", "b"], ",a": ["", "a"], "": [""], ",,": [], "a": ["a"],
+             "a,b": ["a", "b"], " ,x, ": [" ", "x", " "]}
+    df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "s string")
+    got = {r["s"]: r["f"] for r in df.select("s", split_fields("s", ",").alias("f")).collect()}
+    assert got.pop(None) is None
+    assert got == cases
