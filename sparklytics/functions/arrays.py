@@ -38,8 +38,12 @@ def unit_scale(a: Column | str) -> Column:
 
 def dense_from_sparse(size: Column | int, indices: Column | str,
                       values: Column | str) -> Column:
-    """Dense array of ``size`` from 0-based ``indices`` and their ``values``."""
+    """Dense array of ``size`` from 0-based ``indices`` and their ``values`` (absent = 0)."""
     size = F.lit(size) if isinstance(size, int) else size
-    lookup = F.map_from_arrays(_col(indices), _col(values))
-    return F.transform(F.sequence(F.lit(0), size - 1),
-                       lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)))
+    indices, values = _col(indices), _col(values)
+
+    def at(i: Column) -> Column:
+        pos = F.array_position(indices, i)
+        return F.when(pos > 0, F.element_at(values, pos.cast("int"))).otherwise(F.lit(0.0))
+
+    return F.transform(F.sequence(F.lit(0), size - 1), at)

@@ -26,14 +26,14 @@ def split_fields(text: Column | str, pattern: str) -> Column:
     Leading and inner empty pieces are kept. Text without any separator is a
     single piece (so the empty string gives one empty piece), while text made
     only of separators gives an empty array. Spark's own ``split`` keeps
-    trailing empty pieces, hence this wrapper; it uses only code-generated
-    string functions (no per-element lambdas).
+    trailing empty pieces, hence this wrapper: one split, then a slice up to
+    the last non-empty piece.
     """
-    text = _col(text)
-    trimmed = F.regexp_replace(text, f"(?:{pattern})+$", "")
-    return (F.when(~text.rlike(pattern), F.array(text))
-            .when(trimmed == F.lit(""), F.array().cast("array<string>"))
-            .otherwise(F.split(trimmed, pattern, -1)))
+    parts = F.split(_col(text), pattern, -1)
+    last_filled = F.array_max(
+        F.transform(parts, lambda x, i: F.when(x != F.lit(""), i).otherwise(F.lit(-1))))
+    trimmed = F.slice(parts, F.lit(1), last_filled + F.lit(1))
+    return F.when(F.size(parts) == 1, parts).otherwise(trimmed)
 
 
 def text_lines(text: Column | str) -> Column:
