@@ -45,18 +45,21 @@ def build_graph(customers: DataFrame, suppliers: DataFrame, orders: DataFrame,
     """(vertices, edges); endpoints without a declared vertex get null attributes."""
     declared = declared_vertices(customers, suppliers)
     edges = order_edges(lineitem, orders)
-    endpoints = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
-    missing = endpoints.distinct().join(declared.select("id"), "id", "left_anti").select(
+    endpoints = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    missing = endpoints.join(declared.select("id"), "id", "left_anti").select(
         "id", F.lit(None).cast("string").alias("name"), F.lit(None).cast("double").alias("balance"))
     return declared.unionByName(missing), edges
 
 
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    return (read_table(spark, data_dir, "customer", ["c_custkey", "c_name", "c_acctbal"]),
+            read_table(spark, data_dir, "supplier", ["s_suppkey", "s_name", "s_acctbal"]),
+            read_table(spark, data_dir, "orders", ["o_orderkey", "o_custkey"]),
+            read_table(spark, data_dir, "lineitem", ["l_orderkey", "l_suppkey"]))
+
+
 def graph_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return build_graph(
-        read_table(spark, data_dir, "customer", ["c_custkey", "c_name", "c_acctbal"]),
-        read_table(spark, data_dir, "supplier", ["s_suppkey", "s_name", "s_acctbal"]),
-        read_table(spark, data_dir, "orders", ["o_orderkey", "o_custkey"]),
-        read_table(spark, data_dir, "lineitem", ["l_orderkey", "l_suppkey"]))
+    return build_graph(*_inputs(spark, data_dir))
 
 
 def graph_build(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -73,11 +76,17 @@ def filter_vertices(vertices: DataFrame, threshold: float = 5000.0) -> DataFrame
 
 
 def graph_filter_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filter_vertices(graph_tables(spark, data_dir)[0])
+    """Added endpoints have no balance and never pass, so only declared vertices are read."""
+    customers, suppliers, _, _ = _inputs(spark, data_dir)
+    return filter_vertices(declared_vertices(customers, suppliers))
 
 
 def triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each edge with the attributes of both endpoints."""
+    """Each edge with the attributes of both endpoints.
+
+    Endpoints added without attributes contribute only nulls, so the declared
+    vertices suffice here; the left joins keep every edge.
+    """
     src = vertices.select(F.col("id").alias("src"), F.col("name").alias("src_name"),
                           F.col("balance").alias("src_balance"))
     dst = vertices.select(F.col("id").alias("dst"), F.col("name").alias("dst_name"),
@@ -86,12 +95,17 @@ def triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         "src", "dst", "weight", "src_name", "src_balance", "dst_name", "dst_balance")
 
 
+def _declared_and_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    customers, suppliers, orders, lineitem = _inputs(spark, data_dir)
+    return declared_vertices(customers, suppliers), order_edges(lineitem, orders)
+
+
 def graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return triplets(*graph_tables(spark, data_dir))
+    return triplets(*_declared_and_edges(spark, data_dir))
 
 
 def graph_filter_triplets(spark: SparkSession, data_dir: str, min_weight: int = 5) -> DataFrame:
-    vertices, edges = graph_tables(spark, data_dir)
+    vertices, edges = _declared_and_edges(spark, data_dir)
     return triplets(vertices, edges.where(F.col("weight") > F.lit(min_weight)))
 
 
