@@ -110,6 +110,7 @@ def test_sliced_catalogue_matches_single_broadcast(spark, monkeypatch):
     whole_rank = sorted(map(tuple, recommend.rank_unseen(users, factors, catalogue, df, 5).collect()))
     whole_unseen = sorted(map(tuple, recommend.unseen_items(users, catalogue, df).collect()))
     monkeypatch.setattr(recommend, "MAX_BROADCAST_ITEMS", 37)
+    monkeypatch.setattr(recommend, "MAX_LITERAL_ITEMS", 41)
     sliced_rank = sorted(map(tuple, recommend.rank_unseen(users, factors, catalogue, df, 5)
                              .select("user_id", "position", "movie_id", "score").collect()))
     sliced_unseen = sorted(map(tuple, recommend.unseen_items(users, catalogue, df).collect()))
