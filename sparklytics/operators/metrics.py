@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparklytics.operators.ordering import running_totals
+from sparklytics.session import reliable_checkpoint
 
 
 def accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -102,7 +103,7 @@ def _trapezoid_area(points: DataFrame, x: str, y: str) -> float:
 def pr_curve(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """(position, recall, precision, area): (0, first precision), then one point per threshold."""
     spark = scored.sparkSession
-    pr = _precision_recall(scored, label, score).persist()
+    pr = reliable_checkpoint(_precision_recall(scored, label, score))
     schema = "position INT, recall DOUBLE, precision DOUBLE, area DOUBLE"
     first = pr.where((F.col("idx") == 1) & F.col("recall").isNotNull()).select(
         "precision").collect()
@@ -122,7 +123,7 @@ def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") ->
     schema = "position INT, fpr DOUBLE, tpr DOUBLE, area DOUBLE"
     if p == 0 or q == 0:
         return spark.createDataFrame([], schema)
-    table = table.persist()
+    table = reliable_checkpoint(table)
     last = table.agg(F.max("idx").alias("m")).first()["m"]
     ends = spark.createDataFrame([(0, 0.0, 0.0), (int(last) + 1, 1.0, 1.0)],
                                  "position INT, fpr DOUBLE, tpr DOUBLE")

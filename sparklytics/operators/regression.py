@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparklytics.operators import supervised
+from sparklytics.session import reliable_checkpoint
 
 
 def regression_experiment(rows: DataFrame, features: Sequence[str], estimator,
@@ -17,7 +18,7 @@ def regression_experiment(rows: DataFrame, features: Sequence[str], estimator,
     """(split, n_rows, rmse) for 'train' and 'test' after fitting ``estimator`` on train."""
     data = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     train, test = supervised.seeded_split(data, train_share, seed)
-    train = train.persist()
+    train = reliable_checkpoint(train)
     model = estimator.fit(train)
     scores = supervised.scores_by_split(model, {"train": train, "test": test}, label,
                                         task="regression")

@@ -20,6 +20,8 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparklytics.session import reliable_checkpoint
+
 
 def nominal_metadata(num_features: int, categorical: dict[int, int],
                      names: list[str] | None = None) -> dict:
@@ -63,7 +65,7 @@ def index_labels(train: DataFrame, others: list[DataFrame], label: str = "label"
     classes = train.select(label).distinct().orderBy(label)
     mapping = classes.select(label, (F.row_number().over(Window.orderBy(label)) - 1)
                              .cast("double").alias("__idx"))
-    mapping = mapping.persist()
+    mapping = reliable_checkpoint(mapping)
 
     def apply(df: DataFrame) -> DataFrame:
         return (df.join(F.broadcast(mapping), label).drop(label)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparklytics.functions.distributions import chi2_upper_tail
 from sparklytics.operators import metrics, sampling, stats, supervised
-from sparklytics.session import work_path
+from sparklytics.session import reliable_checkpoint, work_path
 from sparklytics.sources.libsvm import dense_features, parse_libsvm, to_dense_vectors
 from sparklytics.sources.tables import read_table
 
@@ -60,7 +60,7 @@ def split_points(points: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> DataF
 
 def bank_points_split(spark: SparkSession, data_dir: str, seed: int = 42,
                       report_path: str | None = None) -> DataFrame:
-    parts = split_points(bank_points(spark, data_dir), seed=seed).persist()
+    parts = reliable_checkpoint(split_points(bank_points(spark, data_dir), seed=seed))
     sampling.part_sizes(parts).write.mode("overwrite").json(
         report_path or work_path(spark, "bank-split-sizes"))
     return parts
@@ -141,7 +141,7 @@ def bank_marketing_tree(spark: SparkSession, data_dir: str, seed: int = 42,
     pts = vectors(bank_points(spark, data_dir))
     train, test = supervised.seeded_split(pts, 0.7, seed)
     model = supervised.TreeOptions(max_depth=5, max_bins=32, seed=seed).estimator().fit(train)
-    scored = model.transform(test).select("line", "label", "prediction").persist()
+    scored = reliable_checkpoint(model.transform(test).select("line", "label", "prediction"))
     metrics.accuracy(scored).write.mode("overwrite").json(
         report_path or work_path(spark, "bank-tree-report"))
     return scored
@@ -175,7 +175,7 @@ def tree_experiment_run(points: DataFrame, opts: supervised.TreeOptions,
         dist = stats.class_distribution(train, "label").collect()
         report["class_distribution"] = [r.asDict() for r in dist]
         train, (test,), _ = supervised.index_labels(train, [test])
-    train = vectors(train, categorical=False).persist()
+    train = reliable_checkpoint(vectors(train, categorical=False))
     test = vectors(test, categorical=False)
     model = opts.estimator().fit(train)
     inner = getattr(model, "trees", [model])
@@ -207,7 +207,8 @@ def binary_classifier_report(spark: SparkSession, data_dir: str, seed: int = 42,
     model = supervised.gbt("classification", 3, 5, 32, seed).fit(train)
     scored = model.transform(test).select(
         "label", "prediction",
-        F.get(vector_to_array(F.col("probability")), 1).alias("score")).persist()
+        F.get(vector_to_array(F.col("probability")), 1).alias("score"))
+    scored = reliable_checkpoint(scored)
     base = report_path or work_path(spark, "binary-classifier-report")
     metrics.accuracy(scored).write.mode("overwrite").json(f"{base}/test_error")
     metrics.confusion_matrix(scored).write.mode("overwrite").json(f"{base}/confusion")

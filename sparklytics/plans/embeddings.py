@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklytics.operators import supervised
-from sparklytics.session import work_path
+from sparklytics.session import reliable_checkpoint, work_path
 from sparklytics.sources.tables import read_table
 
 DIMENSIONS = 64
@@ -28,7 +28,7 @@ def logistic_regression(spark: SparkSession, data_dir: str, seed: int = 11,
     """Fit without intercept on a seeded 0.6 share; accuracy per split."""
     rows = labelled_vectors(read_table(spark, data_dir, "embeddings", ["embedding", "label"]))
     train, test = supervised.seeded_split(rows, 0.6, seed)
-    train = train.persist()
+    train = reliable_checkpoint(train)
     model = LogisticRegression(family="multinomial", fitIntercept=False, maxIter=100,
                                regParam=0.0).fit(train)
     scores = supervised.scores_by_split(model, {"train": train, "test": test}).select(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sparklytics.functions.arrays import unit_scale
 from sparklytics.operators import clustering, stats
-from sparklytics.session import work_path
+from sparklytics.session import reliable_checkpoint, work_path
 from sparklytics.sources.jdbc import read_jdbc_table, write_jdbc_table
 from sparklytics.sources.tables import read_table
 
@@ -134,7 +134,7 @@ def segment(df: DataFrame, k: int = 6, iterations: int = 30, train_share: float
     defined = F.lit(True)
     for c in FEATURES:
         defined = defined & F.col(c).isNotNull()
-    feats = feats.withColumn("__ok", defined).persist()
+    feats = reliable_checkpoint(feats.withColumn("__ok", defined))
     train = feats.where("__ok")
     if train_share < 1.0:
         train = train.where(F.rand(seed) < F.lit(train_share))

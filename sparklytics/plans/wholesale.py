@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklytics.operators import clustering, sampling, stats
-from sparklytics.session import work_path
+from sparklytics.session import reliable_checkpoint, work_path
 from sparklytics.sources.delimited import parse_integer_csv
 from sparklytics.sources.tables import read_table
 
@@ -91,7 +91,8 @@ def kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def segmentation(rows: DataFrame, k: int = 8, iterations: int = 30, train_share: float = 0.7,
                  seed: int = 42, report_path: str | None = None) -> DataFrame:
     """Fit k-means on a seeded share of the rows and assign every row a cluster."""
-    flagged = points(rows).withColumn("in_train", F.rand(seed) < F.lit(train_share)).persist()
+    flagged = reliable_checkpoint(
+        points(rows).withColumn("in_train", F.rand(seed) < F.lit(train_share)))
     centres = clustering.fit_kmeans_centres(flagged.where("in_train"), k, iterations, seed)
     out = clustering.assign(flagged, centres)
     if report_path is not None:
