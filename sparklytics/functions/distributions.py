@@ -1,6 +1,6 @@
 """Closed-form tail probabilities for one-row test results.
 
-These run on the driver on a single statistic after the data work is done in
+These run on the Spark driver on a single statistic after the data work is done in
 Spark; they are standard series and continued-fraction evaluations.
 """
 

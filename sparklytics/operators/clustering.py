@@ -47,7 +47,7 @@ def nearest(point: Column, centres: Sequence[Sequence[float]]) -> tuple[Column,
 
 
 def collect_centres(centres: DataFrame) -> list[list[float]]:
-    """A centre table is k rows; bring it to the driver in cluster order."""
+    """A centre table is k rows; bring it to the Spark driver in cluster order."""
     return [list(r["centre"]) for r in centres.orderBy("cluster").collect()]
 
 

@@ -35,7 +35,7 @@ def confusion_matrix(scored: DataFrame, label: str = "label",
     """Counts for every (label, prediction) pair of occurring classes, zeros included.
 
     The class list is the set of distinct labels and predictions, a handful of
-    values, so the full grid is built from it on the driver.
+    values, so the full grid is built from it on the Spark driver.
     """
     spark = scored.sparkSession
     counts = scored.groupBy(F.col(label).alias("label"), F.col(prediction).alias("prediction")) \

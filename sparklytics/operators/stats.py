@@ -1,7 +1,7 @@
 """Distributed statistics: summaries, correlations, chi-square and KS tests, kernel density.
 
 The data work (counting, ranking, summing) runs in Spark; only one-row results
-reach the driver, where a closed-form tail probability may be attached.
+reach the Spark driver, where a closed-form tail probability may be attached.
 """
 
 from __future__ import annotations

@@ -22,7 +22,7 @@ WHOLESALE_COLUMNS = ["channel", "region", "fresh", "milk", "grocery", "frozen",
 SPEND_COLUMNS = WHOLESALE_COLUMNS[2:]
 ROW_COLUMNS = ["file_name"] + WHOLESALE_COLUMNS
 
-# Sampling fractions per region (reference values).
+# Default sampling fractions per region.
 REGION_FRACTIONS = {1.0: 0.1, 2.0: 0.6, 3.0: 0.3}
 
 
