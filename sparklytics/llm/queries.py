@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparklytics.llm import (
-    bpe_transducer, license_scan, secret_scan, token_files, url_vocabulary,
+    bpe_transducer, dart_minhash, decontamination, license_scan, log_bilinear, quality_rules,
+    secret_scan, token_files, url_vocabulary,
 )
 from sparklytics.session import work_path
 from sparklytics.sources.tables import read_table
@@ -44,3 +45,29 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Which licences documents name."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     return license_scan.scan_licenses(docs)
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-identical documents that each document belongs to."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return dart_minhash.near_duplicate_classes(docs)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents to keep by statistics of their text and rules learned from labels."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    rules = quality_rules.learn_quality_rules(docs, read_table(spark, folder, "labels"))
+    judged = quality_rules.judge_documents(docs, rules)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain items of the benchmark."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return decontamination.contaminated_documents(docs, read_table(spark, folder, "benchmark"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under word counts and under a neural model."""
+    return log_bilinear.score_documents(read_table(spark, folder, "documents", ["doc_id", "text"]))

@@ -19,8 +19,22 @@ def map_texts(docs: DataFrame, text_col: str, keep: list[str],
 
     ``make`` is called once per task and returns the function; its tuple has
     one value for each of ``fields`` (a DDL list). Columns in ``keep`` come
-    first in the result. A null text counts as empty. Only a few hundred
-    texts are Python objects at any time, however large the Arrow batch is.
+    first in the result. A null text counts as empty.
+    """
+    def make_for_lists():
+        describe = make()
+        return lambda texts: [describe(text) for text in texts]
+
+    return map_text_lists(docs, text_col, keep, make_for_lists, fields)
+
+
+def map_text_lists(docs: DataFrame, text_col: str, keep: list[str],
+                   make: Callable[[], Callable[[list[str]], list[tuple]]], fields: str
+                   ) -> DataFrame:
+    """Like ``map_texts`` with a function of a list of texts, for work on arrays.
+
+    Only a few hundred texts are Python objects at any time, however large the
+    Arrow batch is.
     """
     source = docs.select(*[F.col(c) for c in keep],
                          F.coalesce(F.col(text_col), F.lit("")).alias("__text"))
@@ -35,7 +49,7 @@ def map_texts(docs: DataFrame, text_col: str, keep: list[str],
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                rows = [describe(text) for text in part.column(width).to_pylist()]
+                rows = describe(part.column(width).to_pylist())
                 values = [pa.array([r[i] for r in rows], arrow_schema.field(width + i).type)
                           for i in range(len(added.fields))]
                 yield pa.RecordBatch.from_arrays(
