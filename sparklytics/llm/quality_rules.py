@@ -29,15 +29,16 @@ MAX_CONDITIONS = 4
 MIN_PRECISION = 0.9
 MIN_COVERED = 5
 
+# Statistics that rules may use, in SQL over the counts of a text.
 STATISTICS = {
-    "symbols_per_char": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "capitals_per_char": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
-    "chars_per_word": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "distinct_word_share": F.col("n_distinct_words") / F.greatest("n_words", F.lit(1)),
-    "repeat_word_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "words_per_line": F.col("n_words") / F.greatest("n_lines", F.lit(1)),
-    "words": F.col("n_words").cast("double"),
+    "symbols_per_char": "n_symbols / greatest(word_chars, 1)",
+    "capitals_per_char": "n_capitals / greatest(word_chars, 1)",
+    "chars_per_word": "word_chars / greatest(n_words, 1)",
+    "distinct_word_share": "n_distinct_words / greatest(n_words, 1)",
+    "repeat_word_share": "n_repeat_words / greatest(n_words, 1)",
+    "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
+    "words_per_line": "n_words / greatest(n_lines, 1)",
+    "words": "double(n_words)",
 }
 
 
@@ -68,6 +69,10 @@ class Rule:
                             for c in self.conditions)
 
 
+def _statistics() -> dict[str, Column]:
+    return {name: F.expr(sql) for name, sql in STATISTICS.items()}
+
+
 def _all(conditions) -> Column:
     out = F.lit(True)
     for condition in conditions:
@@ -180,7 +185,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
               .orderBy(order, id_col).limit(max_labelled))
     # Bounded by max_labelled rows of two columns.
     known = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
-    counted = (with_text_statistics(known, text_col).withColumns(STATISTICS)
+    counted = (with_text_statistics(known, text_col).withColumns(_statistics())
                .where(~base_failed()).withColumn("__split", F.xxhash64(F.col(id_col), F.lit("split"))))
     return fit_rules(counted, list(STATISTICS), "__bad", "__split")
 
@@ -197,7 +202,7 @@ def judge_documents(docs: DataFrame, rules: list[Rule], text_col: str = "text")
     ``rule`` is the number of the learned rule that rejects the document, else
     null. Null and empty texts have no words, so they fail.
     """
-    return (with_text_statistics(docs, text_col).withColumns(STATISTICS)
+    return (with_text_statistics(docs, text_col).withColumns(_statistics())
             .withColumns({"base_failed": base_failed(), "rule": decision(rules)})
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
             .drop(*STATISTICS))
