@@ -195,7 +195,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     classes = reliable_checkpoint(components(linked))
 
     apart = reliable_checkpoint(_pairs_between_classes(members, classes))
-    more = similar_pairs(apart, docs, id_col, text_col, words, min_similarity)
+    more = reliable_checkpoint(
+        similar_pairs(apart, docs, id_col, text_col, words, min_similarity))
     classes = reliable_checkpoint(components(linked.union(more)))
 
     named = reliable_checkpoint(
