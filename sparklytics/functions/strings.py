@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 LINE_BREAK = r"\r\n|\r|\n"
 
 # A base-10 integer written with an optional minus sign and digits only.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # or a fraction alone, with an optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -53,9 +53,10 @@ def integer_or_null(c: Column | str) -> Column:
 
 
 def decimal_or_null(c: Column | str) -> Column:
-    """Double of a plain decimal text (no NaN, no infinity words); null otherwise."""
+    """Finite double of a plain decimal text; null otherwise, also beyond the range of doubles."""
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
+    number = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
 
 
 def field(parts: Column, index: int) -> Column:

@@ -136,7 +136,7 @@ def contingency_statistic(df: DataFrame, a: str, b: str) -> tuple[float | None,
     cols = cells.groupBy(b).agg(F.sum("o").alias("cb"))
     joined = cells.join(rows, a).join(cols, b)
     res = joined.agg(
-        F.sum(F.col("o").cast("double") * F.col("o") / (F.col("ra") * F.col("cb"))).alias("q"),
+        F.sum(F.col("o").cast("double") * F.col("o") / F.col("ra") / F.col("cb")).alias("q"),
         F.sum("o").alias("n"), F.count_distinct(a).alias("ka"),
         F.count_distinct(b).alias("kb")).first()
     if not res["n"]:

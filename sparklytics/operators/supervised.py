@@ -60,6 +60,8 @@ def index_labels(train: DataFrame, others: list[DataFrame], label: str = "label"
                  ) -> tuple[DataFrame, list[DataFrame], DataFrame]:
     """Map labels in numeric order to 0..k-1; the same map is applied to the other sets.
 
+    A class that ``train`` lacks becomes -1, which no model predicts.
+
     The label table has one row per class, so it is broadcast.
     """
     classes = train.select(label).distinct().orderBy(label)
@@ -68,8 +70,8 @@ def index_labels(train: DataFrame, others: list[DataFrame], label: str = "label"
     mapping = reliable_checkpoint(mapping)
 
     def apply(df: DataFrame) -> DataFrame:
-        return (df.join(F.broadcast(mapping), label).drop(label)
-                .withColumnRenamed("__idx", label))
+        return (df.join(F.broadcast(mapping), label, "left")
+                .withColumn(label, F.coalesce("__idx", F.lit(-1.0))).drop("__idx"))
     return apply(train), [apply(o) for o in others], mapping
 
 

@@ -86,16 +86,18 @@ def chisq_per_feature(points: DataFrame, features: list[int]) -> DataFrame:
     feature's statistic is n * sum o^2 / (r c) - n over its observed cells.
     """
     spark = points.sparkSession
-    dense = dense_features(points)
-    long = dense.select("label", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("feature"), F.col("dense")[i].alias("value"))
-        for i in features])).alias("x")).select("label", "x.feature", "x.value")
+    def value(index: int):
+        place = F.array_position("indices", index).cast("int")
+        return F.when(place > 0, F.get("values", place - 1)).otherwise(F.lit(0.0))
+
+    long = points.select("label", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("feature"), value(i).alias("value")) for i in features])))
     cells = long.groupBy("feature", "value", "label").agg(F.count(F.lit(1)).alias("o"))
     rows = cells.groupBy("feature", "value").agg(F.sum("o").alias("r"))
     cols = cells.groupBy("feature", "label").agg(F.sum("o").alias("c"))
     per = (cells.join(rows, ["feature", "value"]).join(cols, ["feature", "label"])
            .groupBy("feature").agg(
-               F.sum(F.col("o").cast("double") * F.col("o") / (F.col("r") * F.col("c"))).alias("q"),
+               F.sum(F.col("o").cast("double") * F.col("o") / F.col("r") / F.col("c")).alias("q"),
                F.sum("o").alias("n"), F.count_distinct("value").alias("kv"),
                F.count_distinct("label").alias("kl")))
     out = []

@@ -14,9 +14,12 @@ def json_integer_field(props: str, key: str):
     Non-objects, invalid JSON, a missing key and non-integer values (text,
     fractions, out-of-range numbers) all give null.
     """
-    parsed = F.from_json(F.col(props), f"`{key}` BIGINT", {"mode": "PERMISSIVE"})
+    # Inside a list, text after the object makes the whole value invalid.
+    parsed = F.from_json(F.concat(F.lit("["), F.col(props), F.lit("]")),
+                         f"array<struct<`{key}`: bigint>>",
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     is_object = F.col(props).rlike(r"^\s*\{")
-    return F.when(is_object, parsed[key])
+    return F.when(is_object & (F.size(parsed) == 1), F.get(parsed, F.lit(0))[key])
 
 
 def event_props_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklytics.functions.strings import split_fields
 from sparklytics.functions.times import epoch_seconds, parse_compact_time
+from sparklytics.session import work_path
 from sparklytics.sources.tables import read_table
 from sparklytics.streaming import quotes
 
@@ -29,7 +29,7 @@ def quote_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_times(lines: DataFrame) -> DataFrame:
     """Field 2 of each line with at least two fields, parsed strictly (no trimming)."""
-    f = split_fields(F.col("line"), ",")
+    f = F.split("line", ",", -1)
     raw = F.try_element_at(f, F.lit(2))
     return (lines.where(F.size(f) >= 2)
             .select("recv_ts", raw.alias("raw_time"))
@@ -73,12 +73,7 @@ SELECT window_start, window_end, market, COUNT(*) AS n_lines, SUM(price) AS pric
 FROM w GROUP BY window_start, window_end, market"""
 
 TIME_PARSE_SQL = r"""
-WITH l AS (SELECT recv_ts, STRING_SPLIT(line, ',') AS parts FROM quote_lines),
-f AS (SELECT recv_ts,
-             CASE WHEN LEN(parts) = 1 THEN parts
-                  ELSE parts[1:COALESCE(LIST_MAX(LIST_TRANSFORM(GENERATE_SERIES(1, LEN(parts)),
-                                  lambda i: CASE WHEN parts[i] <> '' THEN i END)), 0)] END AS f
-      FROM l)
+WITH f AS (SELECT recv_ts, STRING_SPLIT(line, ',') AS f FROM quote_lines)
 SELECT recv_ts, f[2] AS raw_time,
        CASE WHEN REGEXP_FULL_MATCH(f[2], '[0-9]{14}')
             THEN TRY_STRPTIME(f[2], '%Y%m%d%H%M%S')::TIMESTAMPTZ END AS trade_ts,
@@ -86,3 +81,29 @@ SELECT recv_ts, f[2] AS raw_time,
             THEN EPOCH(TRY_STRPTIME(f[2], '%Y%m%d%H%M%S'))::BIGINT END AS epoch_s
 FROM f WHERE LEN(f) >= 2
 """
+
+
+def daily_bars(lines: DataFrame) -> DataFrame:
+    """Open, high, low and close, volume and average price per code, currency and UTC day.
+
+    Lines that were sent twice count once; prices without a volume do not
+    enter the average.
+    """
+    trades = quotes.parse_quotes(lines.dropDuplicates(["recv_ts", "line"])).where(
+        F.col("trade_time").isNotNull())
+    moment = F.struct("trade_time", "recv_ts", "price")
+    volume = F.sum("volume")
+    spent = F.sum(F.col("price") * F.col("volume"))
+    return (trades.withColumns({"code": F.upper(F.trim("code")),
+                                "trade_date": F.to_date("trade_time")})
+            .groupBy("code", "currency", "trade_date")
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.min(moment)["price"].alias("open"),
+                 F.max("price").alias("high"), F.min("price").alias("low"),
+                 F.max(moment)["price"].alias("close"), volume.alias("volume"),
+                 F.when(volume != 0, spent / volume).alias("avg_price")))
+
+
+def quote_daily_bars(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    target = out_path or work_path(spark, "quote-bars")
+    daily_bars(quote_lines(spark, data_dir)).write.parquet(target)
+    return spark.read.parquet(target)

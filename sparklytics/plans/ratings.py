@@ -248,8 +248,15 @@ WHERE user_id = (SELECT user_id FROM u) AND rating > 0
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Bernoulli sample without replacement; a narrow, per-partition operation."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample without replacement that depends on the rows and the seed only.
+
+    Equal rows are counted, and each of them draws from a hash of its values
+    and its number, so files may be split in any way.
+    """
+    draw = F.pmod(F.xxhash64(*df.columns, "__copy", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    each = copies.select(*df.columns, F.explode(F.sequence(F.lit(1), "__n")).alias("__copy"))
+    return each.where(draw < fraction).drop("__copy")
 
 
 def ratings_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,11 +150,13 @@ def securities_segmentation(spark: SparkSession, data_dir: str, jdbc: dict | Non
     With ``jdbc`` the labels go to the database table ``jdbc['out_table']``;
     otherwise to a folder.
     """
-    labels = segment(read_securities(spark, data_dir, jdbc))
+    source = {k: v for k, v in (jdbc or {}).items() if k != "out_table"} or None
+    labels = segment(read_securities(spark, data_dir, source))
     base = out_path or work_path(spark, "securities-segmentation")
     labels.groupBy("cluster").count().write.mode("overwrite").json(f"{base}/sizes")
     if jdbc is not None:
         write_jdbc_table(labels, jdbc["url"], jdbc.get("out_table", "security_clusters"),
+                         connection=jdbc.get("connection"),
                          column_types="stock_code VARCHAR(64)")
         return labels
     labels.write.mode("overwrite").parquet(f"{base}/labels")

@@ -1,9 +1,10 @@
 """Streaming jobs over the rating feed: exactly-once ingest, history accumulation
 and online retraining of the recommender.
 
-Redelivered messages are removed with ``dropDuplicatesWithinWatermark`` on the
-message key, keyed by broker time; the watermark delay exceeds the feed's
-lateness, so late messages are kept while the dedup state stays bounded.
+A broker delivers each partition in the order of its offsets, and a redelivered
+message keeps its offset. A micro-batch therefore takes only messages above the
+highest offset that earlier batches stored for their partition. Broker times
+play no part, so late messages stay, and the state is one row a partition.
 Every micro-batch writes its output under its own batch id and overwrites it
 on replay, so a restart from the checkpoint neither loses nor repeats rows.
 """
@@ -21,12 +22,26 @@ from pyspark.sql.streaming import StreamingQuery
 from sparklytics.operators import recommend
 from sparklytics.plans.feed import MESSAGE_KEY, RECORD_COLUMNS, classify_records, explode_records
 
-# Broker time may run up to six hours late; keep an hour more.
-FEED_WATERMARK = "7 hours"
+OFFSETS = "topic STRING, kafka_partition INT, kafka_offset BIGINT"
+PARTITION_KEY = MESSAGE_KEY[:2]
 
 
-def unique_messages(feed: DataFrame, watermark: str = FEED_WATERMARK) -> DataFrame:
-    return feed.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+def new_messages(batch: DataFrame, batch_id: int, offsets_dir: str) -> DataFrame:
+    """Messages that no earlier batch has taken, each once; stores the offsets reached.
+
+    A replayed batch compares with the batches before it only, so it gives the
+    same messages again.
+    """
+    spark = batch.sparkSession
+    batch.groupBy(*PARTITION_KEY).agg(F.max("kafka_offset").alias("kafka_offset")) \
+        .write.mode("overwrite").parquet(f"{offsets_dir}/batch_id={batch_id}")
+    reached = (spark.read.schema(f"{OFFSETS}, batch_id BIGINT").parquet(offsets_dir)
+               .where(F.col("batch_id") < batch_id)
+               .groupBy(*PARTITION_KEY).agg(F.max("kafka_offset").alias("__reached")))
+    # One row for each partition of the topic.
+    return (batch.join(F.broadcast(reached), PARTITION_KEY, "left")
+            .where(F.col("__reached").isNull() | (F.col("kafka_offset") > F.col("__reached")))
+            .drop("__reached").dropDuplicates(MESSAGE_KEY))
 
 
 def decode_batch(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,11 +59,11 @@ def start_ingest(feed: DataFrame, history_dir: str, quarantine_dir: str, checkpo
                  available_now: bool = True) -> StreamingQuery:
     """Decode each micro-batch and append its ratings to the history table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        good, bad = decode_batch(batch)
+        good, bad = decode_batch(new_messages(batch, batch_id, f"{history_dir}-offsets"))
         good.write.mode("overwrite").parquet(f"{history_dir}/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
 
-    writer = (unique_messages(feed).writeStream.foreachBatch(write)
+    writer = (feed.writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
@@ -67,11 +82,11 @@ def start_accumulation(feed: DataFrame, history_dir: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Append each feed rating once to a history already seeded with batch ratings."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        good, _ = decode_batch(batch)
+        good, _ = decode_batch(new_messages(batch, batch_id, f"{history_dir}-offsets"))
         good.select("user_id", "movie_id", "rating", F.lit("feed").alias("source")) \
             .write.mode("overwrite").parquet(f"{history_dir}/batch_id={batch_id}")
 
-    writer = (unique_messages(feed).writeStream.foreachBatch(write)
+    writer = (feed.writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
@@ -87,8 +102,7 @@ def start_retraining(feed: DataFrame, history_dir: str, holdout: DataFrame, cata
     """Per micro-batch: add the batch's ratings to the history, refit, compare the
     holdout RMSE with the mean baseline and the best model so far, promote an
     improved model (saved before it is logged), and recommend to the batch's
-    users from the promoted model. Batches without messages (run only to
-    advance the watermark) are skipped.
+    users from the promoted model. Batches without messages are skipped.
 
     The round log, models and recommendations are keyed by batch id, so a
     replayed batch rewrites its own entries.
@@ -105,9 +119,9 @@ def start_retraining(feed: DataFrame, history_dir: str, holdout: DataFrame, cata
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
-            return  # a batch run only to advance the watermark: nothing to learn from
+            return
         spark = batch.sparkSession
-        good, _ = decode_batch(batch)
+        good, _ = decode_batch(new_messages(batch, batch_id, f"{history_dir}-offsets"))
         good.select("user_id", "movie_id", "rating", F.lit("feed").alias("source")) \
             .write.mode("overwrite").parquet(f"{history_dir}/batch_id={batch_id}")
         history = read_accumulated(spark, history_dir)
@@ -135,7 +149,7 @@ def start_retraining(feed: DataFrame, history_dir: str, holdout: DataFrame, cata
                                          all_seen, n, "predicted")
             recs.write.mode("overwrite").parquet(f"{work_dir}/recommendations/batch_id={batch_id}")
 
-    writer = (unique_messages(feed).writeStream.foreachBatch(write)
+    writer = (feed.writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 

@@ -16,12 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparklytics.functions.strings import split_fields
+from sparklytics.functions.strings import decimal_or_null, integer_or_null, split_fields
 from sparklytics.functions.times import parse_compact_time
 
-# A finite plain decimal (no NaN / Infinity words).
-PRICE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
 PARSED_COLUMNS = ["recv_ts", "code", "trade_time", "market", "currency", "volume", "price"]
 
 
@@ -32,7 +29,7 @@ def parse_quotes(lines: DataFrame) -> DataFrame:
     """
     f = split_fields(F.col("line"), ",")
     price_text = F.trim(F.try_element_at(f, F.lit(6)))
-    price = F.when(price_text.rlike(PRICE_TEXT), price_text.try_cast("double"))
+    price = decimal_or_null(price_text)
     ok = (F.size(f) == 6) & (price > 0)
     fields = lines.select("recv_ts", f.alias("__f"), price.alias("price"), ok.alias("__ok"))
     good = fields.where(F.coalesce(F.col("__ok"), F.lit(False)))
@@ -45,7 +42,7 @@ def parse_quotes(lines: DataFrame) -> DataFrame:
         "recv_ts", field(1).alias("code"),
         parse_compact_time(F.trim(field(2))).alias("trade_time"),
         F.trim(field(3)).alias("market"), F.trim(field(4)).alias("currency"),
-        F.when(volume.rlike(r"^-?[0-9]+$"), volume.try_cast("bigint")).alias("volume"),
+        integer_or_null(volume).alias("volume"),
         "price", field(3).alias("market_as_written"))
 
 
