@@ -40,8 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named in ``spark.checkpoint.dir``.
 
     The setting is read from the session. Only when it is unset does this
-    choose one: a temporary folder for a single-machine session, otherwise a
-    folder under the (shared) warehouse directory.
+    choose one: a temporary folder, and only for a single-machine session. On a
+    cluster nothing else is known to be shared, so the setting is required.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
@@ -51,8 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             # by every task because they all run in this one process.
             root = tempfile.mkdtemp(prefix="sparklytics-")
         else:
-            # On a cluster fall back to the warehouse, which lives on shared storage.
-            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
