@@ -15,12 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklytics.llm.graph_classes import components
 from sparklytics.llm.shingles import SHINGLE_WORDS, mix, shingles, similarity
-from sparklytics.llm.text_map import map_text_lists
+from sparklytics.llm.text_map import map_text_lists, map_texts
 from sparklytics.session import reliable_checkpoint
 
 BANDS = 32
@@ -116,9 +116,10 @@ def _digest(elements: np.ndarray, weights: np.ndarray | None) -> bytes:
 def sign_documents(docs: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_WORDS,
                    bands: int = BANDS, rows: int = ROWS_PER_BAND,
                    count_repeats: bool = False) -> DataFrame:
-    """For each text a digest of its weighted shingles (``content``) and its band keys.
+    """For each text a digest of its weighted shingles (``content``), how many different
+    shingles it has (``size``), and its band keys.
 
-    Both are null for a text without words.
+    Digest and keys are null for a text without words.
     """
     def sign(texts: list[str]) -> list[tuple]:
         out, waiting, held = [], [], 0
@@ -126,7 +127,8 @@ def sign_documents(docs: DataFrame, id_col: str, text_col: str, words: int = SHI
             if text is None or held > ELEMENTS_AT_ONCE:
                 sets = [x for x in waiting if len(x[0])]
                 keys = iter(band_keys(signatures(sets, bands * rows), bands) if sets else ())
-                out += [(_digest(*x), next(keys)) if len(x[0]) else (None, None) for x in waiting]
+                out += [(_digest(*x), len(x[0]), next(keys)) if len(x[0]) else (None, 0, None)
+                        for x in waiting]
                 waiting, held = [], 0
             if text is not None:
                 waiting.append(weighted_shingles(text, words, count_repeats))
@@ -134,7 +136,25 @@ def sign_documents(docs: DataFrame, id_col: str, text_col: str, words: int = SHI
         return out
 
     return map_text_lists(docs, text_col, [id_col], lambda: sign,
-                          "content binary, bands array<long>")
+                          "content binary, size int, bands array<long>")
+
+
+def own_shingles(docs: DataFrame, text_col: str, words: int) -> DataFrame:
+    """How many shingles of each text no other row of ``docs`` has: ``content_key``, ``own``.
+
+    Texts without such shingles are left out. Shingles are told apart by 32 bits,
+    so now and then one counts as shared that is not; the reverse does not happen.
+    """
+    def mark(text: str) -> tuple:
+        found = np.unique(shingles(text, words))
+        return _digest(found, None), np.unique(found.astype("u4")).view("i4")
+
+    marks = map_texts(docs, text_col, [], lambda: mark, "content binary, marks array<int>")
+    return (marks.select(F.xxhash64("content").alias("content_key"),
+                         F.explode("marks").alias("mark"))
+            .groupBy("mark").agg(F.count(F.lit(1)).alias("texts"),
+                                 F.min("content_key").alias("content_key"))
+            .where("texts = 1").groupBy("content_key").agg(F.count(F.lit(1)).alias("own")))
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str,
@@ -166,10 +186,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Documents are in one class if a chain of pairs links them, each sharing at
     least ``min_similarity`` of their word shingles. Copies with equal shingles
     count as one document in the search. Documents that share a band key are
-    candidates: each is first compared with the one it shares most keys with
-    among the first of its buckets; then all candidates that are still in
-    different classes are compared, so a large group of copies costs a
-    comparison a document and no link is left out.
+    candidates. Shingles that only one candidate has limit how similar it can be
+    to any other, which rules out most pairs in a large group of loose copies.
+    Each document is first compared with the most typical one of the bucket they
+    share most often; then all pairs still possible between different classes are
+    compared, so a large group of copies costs about a comparison a document and
+    no link is left out.
 
     A text without words is a class of its own. A row with a null id has a null
     class. Rows that share an id are compared by their own texts.
@@ -180,21 +202,21 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         .withColumnRenamed(id_col, "id"))
     kept = reliable_checkpoint(
         signed.where("content is not null").groupBy("content")
-        .agg(F.min(F.struct("id", "bands")).alias("first")).select("content", "first.*"))
-    keys = kept.select("id", F.explode("bands").alias("band"))
-    buckets = reliable_checkpoint(
-        keys.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("size"))
-        .where("size > 1").select("band", "leader"))
-    members = reliable_checkpoint(keys.join(buckets, "band"))
-
-    likeliest = (members.where("id != leader").groupBy("id", "leader").count()
-                 .groupBy("id").agg(F.max(F.struct("count", "leader")).alias("best"))
-                 .select(F.col("id").alias("a"), F.col("best.leader").alias("b")))
+        .agg(F.min(F.struct("id", "size", "bands")).alias("first")).select("content", "first.*"))
+    members = reliable_checkpoint(_candidates(kept, docs, id_col, text_col, words, min_similarity))
+    leaders = members.groupBy("band").agg(
+        F.max(F.struct(F.col("shared") / F.col("size"), -F.col("id"), "id", "size", "shared"))
+        .alias("leader"))
+    likeliest = (members.join(leaders, "band").where("id != leader.id")
+                 .where(_may_be_similar("", "leader.", min_similarity))
+                 .groupBy("id", "leader.id").count().toDF("a", "b", "count")
+                 .groupBy("a").agg(F.max(F.struct("count", "b")).alias("best"))
+                 .select("a", F.col("best.b").alias("b")))
     linked = reliable_checkpoint(similar_pairs(
         reliable_checkpoint(likeliest), docs, id_col, text_col, words, min_similarity))
     classes = reliable_checkpoint(components(linked))
 
-    apart = reliable_checkpoint(_pairs_between_classes(members, classes))
+    apart = reliable_checkpoint(_pairs_between_classes(members, classes, min_similarity))
     more = reliable_checkpoint(
         similar_pairs(apart, docs, id_col, text_col, words, min_similarity))
     classes = reliable_checkpoint(components(linked.union(more)))
@@ -209,14 +231,43 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     return found.unionByName(unnamed)
 
 
-def _pairs_between_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs that share a bucket but no class.
+def _may_be_similar(one: str, other: str, min_similarity: float) -> Column:
+    """Whether two documents can be similar, given how many shingles each shares with any.
+
+    They have at most the smaller of these numbers in common.
+    """
+    common = F.least(F.col(f"{one}shared"), F.col(f"{other}shared"))
+    return common / (F.col(f"{one}size") + F.col(f"{other}size") - common) >= min_similarity
+
+
+def _candidates(kept: DataFrame, docs: DataFrame, id_col: str, text_col: str, words: int,
+                min_similarity: float) -> DataFrame:
+    """The documents of each bucket that can be similar to another one.
+
+    Columns: ``band``, ``id``, ``size`` (shingles) and ``shared`` (those that other
+    candidates have too).
+    """
+    keys = kept.select(F.xxhash64("content").alias("content_key"), "id", "size",
+                       F.explode("bands").alias("band"))
+    crowded = keys.groupBy("band").count().where("count > 1").select("band")
+    found = reliable_checkpoint(keys.join(crowded, "band"))
+    texts = docs.join(found.select(F.col("id").alias(id_col)).distinct(), id_col, "left_semi")
+    own = own_shingles(texts, text_col, words)
+    return (found.join(own, "content_key", "left")
+            .select("band", "id", "size",
+                    (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
+            .where(F.col("shared") / F.col("size") >= min_similarity))
+
+
+def _pairs_between_classes(members: DataFrame, classes: DataFrame,
+                           min_similarity: float) -> DataFrame:
+    """All pairs that share a bucket but no class and can be similar.
 
     In each bucket only documents outside its largest class are paired with the others.
     """
     placed = reliable_checkpoint(
         members.join(classes, F.col("id") == F.col("node"), "left")
-        .select("band", "id", F.coalesce("class_id", "id").alias("class_id")))
+        .select("band", "id", "size", "shared", F.coalesce("class_id", "id").alias("class_id")))
     mixed = reliable_checkpoint(
         placed.groupBy("band", "class_id").count().groupBy("band")
         .agg(F.max(F.struct("count", "class_id")).alias("largest"),
@@ -224,9 +275,10 @@ def _pairs_between_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
         .where("classes > 1").select("band", F.col("largest.class_id").alias("main")))
     within = reliable_checkpoint(placed.join(mixed, "band"))
     outside = within.where("class_id != main").select(
-        "band", F.col("id").alias("other"), F.col("class_id").alias("other_class"))
-    return (outside.join(within, "band").where("class_id != other_class")
-            .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
+        "band", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "shared", "class_id")])
+    return (outside.join(within, "band").where("class_id != other_class_id")
+            .where(_may_be_similar("", "other_", min_similarity))
+            .select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b"))
             .distinct())
 
 

@@ -94,7 +94,7 @@ def test_signatures_estimate_weighted_similarity():
     assert np.mean(agreed) == pytest.approx(np.mean(true), abs=0.03)
 
 
-def test_near_duplicate_classes(spark, texts):
+def classes_by_all_pairs(texts):
     sets = [shingle_set(t or "") for t in texts]
     root = list(range(len(texts)))
 
@@ -105,14 +105,35 @@ def test_near_duplicate_classes(spark, texts):
             if a and len(a & b) >= 0.8 * len(a | b):
                 x, y = sorted((find(i), find(j)))
                 root[y] = x
+    return {i: find(i) for i in range(len(texts))}
+
+
+def test_near_duplicate_classes(spark, texts):
+    expected = classes_by_all_pairs(texts)
     df = spark.createDataFrame([*enumerate(texts), (None, texts[0])], "doc_id long, text string")
     got = {r.doc_id: r.class_id for r in dart_minhash.near_duplicate_classes(df).collect()}
-    assert got == {i: find(i) for i in range(len(texts))} | {None: None}
+    assert got == expected | {None: None}
     kept = dart_minhash.drop_near_duplicates(df.withColumn("id", F.lit(1)))
-    assert {r.doc_id for r in kept.collect()} == {i for i in range(len(texts)) if find(i) == i} | {None}
+    assert {r.doc_id for r in kept.collect()} == {*expected.values(), None}
     assert dart_minhash.near_duplicate_classes(df.limit(0)).count() == 0
 
 
+def test_loose_copies_of_one_text(spark):
+    r = random.Random(5)
+    base = prose(r, 120)
+    texts = [base]
+    for i in range(150):
+        words = base.split(" ")
+        for at in r.sample(range(120), i % 6):
+            words[at] = f"x{r.randrange(1000)}"
+        texts.append(" ".join(words))
+    expected = classes_by_all_pairs(texts)
+    assert 1 < len(set(expected.values())) < len(texts)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = dart_minhash.near_duplicate_classes(df).collect()
+    assert {r.doc_id: r.class_id for r in found} == expected
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (-5, 3)]
     got = {r.node: r.class_id for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
