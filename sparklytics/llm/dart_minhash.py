@@ -27,6 +27,7 @@ BANDS = 32
 ROWS_PER_BAND = 6
 MIN_SIMILARITY = 0.8
 ELEMENTS_AT_ONCE = 50_000
+PARITY_BITS = 512
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NO_DART = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -113,11 +114,20 @@ def _digest(elements: np.ndarray, weights: np.ndarray | None) -> bytes:
     return digest.digest()
 
 
+def parities(elements: np.ndarray) -> np.ndarray:
+    """Whether an odd number of hashes falls into each of ``PARITY_BITS`` regions, as long integers.
+
+    Two sets differ in at least as many elements as their parities differ in bits.
+    """
+    counts = np.bincount((elements % np.uint64(PARITY_BITS)).astype("i8"), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype("u1")).view("i8")
+
+
 def sign_documents(docs: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_WORDS,
                    bands: int = BANDS, rows: int = ROWS_PER_BAND,
                    count_repeats: bool = False) -> DataFrame:
     """For each text a digest of its weighted shingles (``content``), how many different
-    shingles it has (``size``), and its band keys.
+    shingles it has (``size``), their ``parity``, and its band keys.
 
     Digest and keys are null for a text without words.
     """
@@ -127,8 +137,8 @@ def sign_documents(docs: DataFrame, id_col: str, text_col: str, words: int = SHI
             if text is None or held > ELEMENTS_AT_ONCE:
                 sets = [x for x in waiting if len(x[0])]
                 keys = iter(band_keys(signatures(sets, bands * rows), bands) if sets else ())
-                out += [(_digest(*x), len(x[0]), next(keys)) if len(x[0]) else (None, 0, None)
-                        for x in waiting]
+                out += [(_digest(*x), len(x[0]), parities(x[0]), next(keys)) if len(x[0])
+                        else (None, 0, None, None) for x in waiting]
                 waiting, held = [], 0
             if text is not None:
                 waiting.append(weighted_shingles(text, words, count_repeats))
@@ -136,7 +146,7 @@ def sign_documents(docs: DataFrame, id_col: str, text_col: str, words: int = SHI
         return out
 
     return map_text_lists(docs, text_col, [id_col], lambda: sign,
-                          "content binary, size int, bands array<long>")
+                          "content binary, size int, parity array<long>, bands array<long>")
 
 
 def own_shingles(docs: DataFrame, text_col: str, words: int) -> DataFrame:
@@ -187,7 +197,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     least ``min_similarity`` of their word shingles. Copies with equal shingles
     count as one document in the search. Documents that share a band key are
     candidates. Shingles that only one candidate has limit how similar it can be
-    to any other, which rules out most pairs in a large group of loose copies.
+    to any other, and so do the parities of their shingles; together they rule out
+    most pairs in a large group of loose copies.
     Each document is first compared with the most typical one of the bucket they
     share most often; then all pairs still possible between different classes are
     compared, so a large group of copies costs about a comparison a document and
@@ -202,7 +213,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         .withColumnRenamed(id_col, "id"))
     kept = reliable_checkpoint(
         signed.where("content is not null").groupBy("content")
-        .agg(F.min(F.struct("id", "size", "bands")).alias("first")).select("content", "first.*"))
+        .agg(F.min(F.struct("id", "size", "parity", "bands")).alias("first")).select("content", "first.*"))
     members = reliable_checkpoint(_candidates(kept, docs, id_col, text_col, words, min_similarity))
     leaders = members.groupBy("band").agg(
         F.max(F.struct(F.col("shared") / F.col("size"), -F.col("id"), "id", "size", "shared"))
@@ -216,7 +227,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         reliable_checkpoint(likeliest), docs, id_col, text_col, words, min_similarity))
     classes = reliable_checkpoint(components(linked))
 
-    apart = reliable_checkpoint(_pairs_between_classes(members, classes, min_similarity))
+    apart = reliable_checkpoint(
+        _pairs_between_classes(members, classes, kept.select("id", "parity"), min_similarity))
     more = reliable_checkpoint(
         similar_pairs(apart, docs, id_col, text_col, words, min_similarity))
     classes = reliable_checkpoint(components(linked.union(more)))
@@ -231,13 +243,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     return found.unionByName(unnamed)
 
 
-def _may_be_similar(one: str, other: str, min_similarity: float) -> Column:
+def _may_be_similar(one: str, other: str, min_similarity: float,
+                    differ: Column | int = 0) -> Column:
     """Whether two documents can be similar, given how many shingles each shares with any.
 
-    They have at most the smaller of these numbers in common.
+    They have at most the smaller of these numbers in common, and less if at least
+    ``differ`` shingles are in only one of them.
     """
-    common = F.least(F.col(f"{one}shared"), F.col(f"{other}shared"))
-    return common / (F.col(f"{one}size") + F.col(f"{other}size") - common) >= min_similarity
+    sizes = F.col(f"{one}size") + F.col(f"{other}size")
+    common = F.least(F.col(f"{one}shared"), F.col(f"{other}shared"), (sizes - differ) / 2)
+    return common / (sizes - common) >= min_similarity
 
 
 def _candidates(kept: DataFrame, docs: DataFrame, id_col: str, text_col: str, words: int,
@@ -259,7 +274,7 @@ def _candidates(kept: DataFrame, docs: DataFrame, id_col: str, text_col: str, wo
             .where(F.col("shared") / F.col("size") >= min_similarity))
 
 
-def _pairs_between_classes(members: DataFrame, classes: DataFrame,
+def _pairs_between_classes(members: DataFrame, classes: DataFrame, parity: DataFrame,
                            min_similarity: float) -> DataFrame:
     """All pairs that share a bucket but no class and can be similar.
 
@@ -273,11 +288,13 @@ def _pairs_between_classes(members: DataFrame, classes: DataFrame,
         .agg(F.max(F.struct("count", "class_id")).alias("largest"),
              F.count(F.lit(1)).alias("classes"))
         .where("classes > 1").select("band", F.col("largest.class_id").alias("main")))
-    within = reliable_checkpoint(placed.join(mixed, "band"))
+    within = reliable_checkpoint(placed.join(mixed, "band").join(parity, "id"))
     outside = within.where("class_id != main").select(
-        "band", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "shared", "class_id")])
+        "band", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "shared", "parity", "class_id")])
+    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i]))
+                 for i in range(PARITY_BITS // 64))
     return (outside.join(within, "band").where("class_id != other_class_id")
-            .where(_may_be_similar("", "other_", min_similarity))
+            .where(_may_be_similar("", "other_", min_similarity, differ))
             .select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b"))
             .distinct())
 
