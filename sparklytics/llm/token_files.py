@@ -28,6 +28,7 @@ from sparklytics.llm.text_map import ROWS_AT_ONCE
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 128
 LONGEST_SMALL_VOCABULARY = 1 << 16
+SPACE = "Ġ"  # how byte-level vocabularies write a space
 
 
 @lru_cache(maxsize=2)
@@ -41,9 +42,17 @@ def _encoder(path: str):
     tokenizer.no_padding()
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
+    after_space = np.zeros(tokenizer.get_vocab_size(), bool)
+    after_space[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
+
     def pack(strings: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        text = "".join(strings)
+        together = text.count(" ") == len(strings) and all(s[:1] == " " for s in strings)
+        ids = [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(
+            [text] if together else strings, add_special_tokens=False)]
+        if together:  # one call for many words; each begins with the token that holds its space
+            ids = np.split(ids[0], np.flatnonzero(after_space[ids[0]])[1:])
+        return [x.tobytes() for x in ids]
 
     words = ChunkCache(pack)
 
