@@ -213,7 +213,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         .withColumnRenamed(id_col, "id"))
     kept = reliable_checkpoint(
         signed.where("content is not null").groupBy("content")
-        .agg(F.min(F.struct("id", "size", "parity", "bands")).alias("first")).select("content", "first.*"))
+        .agg(F.min(F.struct("id", "size", "parity", "bands")).alias("first"))
+        .select("content", "first.*"))
     members = reliable_checkpoint(_candidates(kept, docs, id_col, text_col, words, min_similarity))
     leaders = members.groupBy("band").agg(
         F.max(F.struct(F.col("shared") / F.col("size"), -F.col("id"), "id", "size", "shared"))
@@ -290,7 +291,8 @@ def _pairs_between_classes(members: DataFrame, classes: DataFrame, parity: DataF
         .where("classes > 1").select("band", F.col("largest.class_id").alias("main")))
     within = reliable_checkpoint(placed.join(mixed, "band").join(parity, "id"))
     outside = within.where("class_id != main").select(
-        "band", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "shared", "parity", "class_id")])
+        "band", *[F.col(c).alias(f"other_{c}")
+                  for c in ("id", "size", "shared", "parity", "class_id")])
     differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i]))
                  for i in range(PARITY_BITS // 64))
     return (outside.join(within, "band").where("class_id != other_class_id")
