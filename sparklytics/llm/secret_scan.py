@@ -1,9 +1,10 @@
 """Secrets in text: known forms, and random strings by their token efficiency.
 
 A BPE vocabulary has long tokens for what people write and short ones for
-random strings. Long runs of letters and digits with few characters per token
-are therefore keys or passwords, unless they have the form of a digest or an
-identifier.
+random strings. Runs of letters and digits with few characters per token are
+therefore keys or passwords, unless they have the form of a digest or an
+identifier. Readable words around a key, as in a path, do not hide it: the
+segments between separators are judged as well as the whole run.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +28,19 @@ ASSIGNMENT = re.compile(
     re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")
-LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
+# Runs with a digit. In ordinary text, shorter ones are mostly identifiers with as few
+# characters per token as random strings have.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}={0,2}")
+SHORTEST_SEGMENT = 12
+SHORTEST_JOINED = 16
+SEGMENT = re.compile(r"[A-Za-z0-9]+=*")
 # MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hexadecimal digits.
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
 HEX = re.compile(r"[0-9a-fA-F]+")
-UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+UUID = re.compile(r"(?<![A-Za-z0-9])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+                  r"(?![A-Za-z0-9])")
+# Abbreviated digests, hardware addresses and numbers of up to 64 bits.
+SHORT_HEX = re.compile(r"[0-9a-fA-F]{1,15}|0[xX][0-9a-fA-F]{1,16}")
 NAMES_WITH_NUMBERS = re.compile(r"(?:[A-Za-z]+|\d+)(?:[/_-]+(?:[A-Za-z]+|\d+))+[/_-]*")
 MAX_CHARS_PER_TOKEN = 2.0
 MASK = "[SECRET]"
@@ -52,31 +62,58 @@ def _tokenizer(path: str):
 
 
 def is_known_form(run: str) -> bool:
-    """Digests, UUIDs and names joined from words and numbers are no secrets."""
-    return bool(HEX.fullmatch(run) and len(run) in DIGEST_LENGTHS or UUID.fullmatch(run)
-                or NAMES_WITH_NUMBERS.fullmatch(run))
+    """Digests, UUIDs, short hex numbers and names joined from words and numbers are no secrets."""
+    return bool(HEX.fullmatch(run) and len(run) in DIGEST_LENGTHS or SHORT_HEX.fullmatch(run)
+                or UUID.fullmatch(run) or NAMES_WITH_NUMBERS.fullmatch(run))
+
+
+def random_parts(run: str, tokenizer, max_ratio: float) -> Iterator[tuple[int, int]]:
+    """The whole run if it is random, otherwise the random stretches of its segments."""
+    def is_dense(part: str) -> bool:
+        return (not is_known_form(part)
+                and len(part) < max_ratio * len(tokenizer.encode_ordinary(part)))
+
+    def is_random(start: int, end: int, shortest: int) -> bool:
+        part = run[start:end]
+        return (end - start >= shortest and any(c.isdigit() for c in part)
+                and any(c.isalpha() for c in part) and is_dense(part))
+
+    if is_random(0, len(run), SHORTEST_JOINED):
+        yield 0, len(run)
+        return
+    at = 0
+    for stop, after in [*(m.span() for m in UUID.finditer(run)), (len(run), len(run))]:
+        segments = [m.span() for m in SEGMENT.finditer(run, at, stop)]
+        at = after
+        for dense, group in groupby(segments, lambda s: is_dense(run[slice(*s)])):
+            stretch = list(group)
+            if dense and is_random(stretch[0][0], stretch[-1][1], SHORTEST_JOINED):
+                yield stretch[0][0], stretch[-1][1]
+            elif dense:
+                yield from (s for s in stretch if is_random(*s, SHORTEST_SEGMENT))
 
 
 def random_runs(text: str, tokenizer, max_ratio: float) -> Iterator[tuple[int, int]]:
-    for match in LONG_RUN.finditer(text):
-        run = match[0]
-        if (any(c.isdigit() for c in run) and any(c.isalpha() for c in run)
-                and not is_known_form(run)
-                and len(run) < max_ratio * len(tokenizer.encode_ordinary(run))):
-            yield match.span()
+    for match in RUN.finditer(text):
+        for start, end in random_parts(match[0], tokenizer, max_ratio):
+            yield match.start() + start, match.start() + end
 
 
 def find_secrets(text: str, tokenizer, max_ratio: float = MAX_CHARS_PER_TOKEN
                  ) -> list[tuple[str, int, int]]:
     """Spans as (kind, start, end) in characters, by start and then by kind.
 
-    Random runs that touch a span of a known form are part of that span.
+    Random strings are what the spans of known forms leave of a run.
     """
     spans = [(m.start(), 0, m.end()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 8]
     spans += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 16]
     spans += [(m.start(), 2, m.end()) for m in LONG_HEX.finditer(text)]
-    spans += [(start, 3, end) for start, end in random_runs(text, tokenizer, max_ratio)
-              if not any(start < e and s < end for s, _, e in spans)]
+    rest, at = [], 0
+    for start, _, end in sorted(spans):
+        rest += [text[at:start], " " * (end - max(at, start))]
+        at = max(at, end)
+    rest = "".join([*rest, text[at:]])
+    spans += [(start, 3, end) for start, end in random_runs(rest, tokenizer, max_ratio)]
     return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 
 
