@@ -3,15 +3,18 @@
 The model predicts a word's vector as a weighted sum of the vectors of the
 words before it and scores each candidate by a dot product. Tasks train copies
 on their own documents by noise-contrastive estimation, and Spark averages the
-copies after each round. Frequent words are outcomes of their own; the other
-words share one outcome, which is divided among them by their counts. That
-makes the log-probability of every text exact and normalised.
+copies after each round. The vocabulary grows with the corpus: every word seen
+``LEAST_COUNT`` times has vectors of its own. The model first predicts the class
+of a word and then the word within its class, so that the work for a token grows
+with the square root of the vocabulary. Words too rare to learn from share one
+outcome, which is divided among them by their counts. That makes the
+log-probability of every text exact and normalised.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +22,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklytics.llm.shingles import word_hashes
-from sparklytics.llm.text_map import ROWS_AT_ONCE, map_texts
+from sparklytics.llm.text_map import ROWS_AT_ONCE, map_text_lists
 from sparklytics.session import reliable_checkpoint
 
 END = np.uint64(1)
-OUTCOMES = 256
+LEAST_COUNT = 5
 DIMENSIONS = 16
 CONTEXT = 2
 ROUNDS = 2
 BATCH = 2048
 NOISE = 64
+NOISE_IN_CLASS = 4
 LEARNING_RATE = 0.1
-FREQUENT_WORDS = 65_536
+FIRST_STEP = 0.01
 COUNTED_AT_ONCE = 2_000_000
+BLOCK_ROWS = 10_000
+# A changed row of the model as tasks send it.
+CHANGE = np.dtype([("row", "i4"), ("amount", "f4"), ("change", "f2", (DIMENSIONS + 1,))])
 SMOOTHING = 0.1
 
 
@@ -72,102 +79,202 @@ def count_tokens(docs: DataFrame, text_col: str) -> DataFrame:
 
 @dataclass
 class Model:
-    """Vectors and biases of the outcomes, of which the last stands for all other words."""
+    """Outcomes by falling share, cut into classes; one of them stands for all rare words."""
 
-    keys: np.ndarray      # sorted keys of the words that are outcomes
-    unigram: np.ndarray   # share of each outcome
-    inputs: np.ndarray    # outcome x dimension
-    outputs: np.ndarray   # outcome x dimension, then the bias
-    mixing: np.ndarray    # place in the context x dimension
+    keys: np.ndarray     # sorted keys of the words that are outcomes
+    places: np.ndarray   # outcome of each key, then that of all other words
+    starts: np.ndarray   # first outcome of each class, then the number of outcomes
+    shares: np.ndarray   # share of each class
+    weights: np.ndarray  # rows of the four tables below, each a vector and a bias
 
     @classmethod
     def start(cls, keys: np.ndarray, unigram: np.ndarray) -> Model:
-        random = np.random.default_rng(0)
-        size = len(unigram)
-        outputs = np.zeros((size, DIMENSIONS + 1), "f4")
-        outputs[:, -1] = np.log(unigram)
-        return cls(keys, unigram, random.normal(0, 0.3, (size, DIMENSIONS)).astype("f4"),
-                   outputs, np.ones((CONTEXT, DIMENSIONS), "f4"))
+        """A model that predicts ``unigram``: the shares of ``keys``, then that of other words."""
+        order, size = np.argsort(-unigram, kind="stable"), len(unigram)
+        places = np.empty(size, "i8")
+        places[order] = np.arange(size)
+        unigram = unigram[order]
+        # Classes of equal sums of roots need the fewest comparisons for an average token.
+        roots = np.cumsum(np.sqrt(unigram))
+        number = (roots / roots[-1] * np.ceil(np.sqrt(size) / 2) * (1 - 1e-9)).astype("i8")
+        starts = np.append(np.flatnonzero(np.diff(number, prepend=-1)), size)
+        shares = np.add.reduceat(unigram, starts[:-1])
+        weights = np.zeros((2 * size + len(shares) + CONTEXT, DIMENSIONS + 1), "f4")
+        model = cls(keys, places, starts, shares, weights)
+        model.inputs[:, :-1] = np.random.default_rng(0).normal(0, 0.3, (size, DIMENSIONS))
+        model.outputs[:, -1] = np.log(unigram / np.repeat(shares, np.diff(starts)))
+        model.classes[:, -1] = np.log(shares)
+        model.mixing[:, :-1] = 1
+        return model
+
+    @property
+    def inputs(self) -> np.ndarray:
+        return self.weights[:self.starts[-1]]
+
+    @property
+    def outputs(self) -> np.ndarray:
+        return self.weights[self.starts[-1]:2 * self.starts[-1]]
+
+    @property
+    def classes(self) -> np.ndarray:
+        return self.weights[2 * self.starts[-1]:-CONTEXT]
+
+    @property
+    def mixing(self) -> np.ndarray:
+        return self.weights[-CONTEXT:]
 
     def outcomes(self, tokens: np.ndarray) -> np.ndarray:
         if not len(self.keys):
             return np.zeros(len(tokens), "i8")
         place = np.minimum(np.searchsorted(self.keys, tokens), len(self.keys) - 1)
-        return np.where(self.keys[place] == tokens, place, len(self.keys))
+        return self.places[np.where(self.keys[place] == tokens, place, len(self.keys))]
 
     def contexts(self, outcomes: np.ndarray) -> np.ndarray:
         """The outcomes before each token; before the text stands its end sign."""
         padded = np.concatenate([np.repeat(outcomes[-1:], CONTEXT), outcomes])
         return np.stack([padded[CONTEXT - 1 - j:len(padded) - 1 - j] for j in range(CONTEXT)])
 
-    def predicted(self, contexts: np.ndarray) -> np.ndarray:
-        return sum(self.inputs[c] * m for c, m in zip(contexts, self.mixing))
+    def classes_of(self, outcomes: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, outcomes, side="right") - 1
 
-    def log_probabilities(self, outcomes: np.ndarray) -> np.ndarray:
-        """The natural log-probability of each token's outcome, normalised over all outcomes."""
-        contexts, out = self.contexts(outcomes), np.empty(len(outcomes))
+    def predicted(self, contexts: np.ndarray) -> np.ndarray:
+        """The predicted vectors, with a one for the bias."""
+        vectors = sum(self.inputs[c] * m for c, m in zip(contexts, self.mixing))
+        vectors[:, -1] = 1
+        return vectors
+
+    def log_probabilities(self, outcomes: np.ndarray, contexts: np.ndarray | None = None
+                          ) -> np.ndarray:
+        """The natural log-probability of each token's outcome, normalised over all outcomes.
+
+        Many texts at once are faster; ``contexts`` then joins those of each text.
+        """
+        contexts = self.contexts(outcomes) if contexts is None else contexts
+        order = np.argsort(outcomes, kind="stable")
+        outcomes, contexts = outcomes[order], contexts[:, order]
+        classes, logs = self.classes_of(outcomes), np.empty(len(outcomes))
         for at in range(0, len(outcomes), BATCH):
             part = slice(at, at + BATCH)
-            scores = self.predicted(contexts[:, part]) @ self.outputs[:, :-1].T
-            scores += self.outputs[:, -1]
-            top = scores.max(axis=1, keepdims=True)
-            own = scores[np.arange(len(scores)), outcomes[part]] - top[:, 0]
-            scores -= top
-            out[part] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+            vectors, own = self.predicted(contexts[:, part]), classes[part]
+            logs[part] = _log_softmax(vectors @ self.classes.T, own)
+            edges = np.flatnonzero(np.diff(own, prepend=-1, append=-1))
+            for start, end in zip(edges[:-1], edges[1:]):
+                first, last = self.starts[own[start]:own[start] + 2]
+                if last - first > 1:
+                    logs[at + start:at + end] += _log_softmax(
+                        vectors[start:end] @ self.outputs[first:last].T,
+                        outcomes[at + start:at + end] - first)
+        out = np.empty(len(outcomes))
+        out[order] = logs
         return out
 
 
+def _log_softmax(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The log-probability of the entry ``own`` of each row; overwrites ``scores``."""
+    scores -= scores.max(axis=1, keepdims=True)
+    chosen = scores[np.arange(len(scores)), own]
+    return chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+
+def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``rows`` and the sum of the values of each."""
+    order = np.argsort(rows)
+    rows = rows[order]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    return rows[starts], np.add.reduceat(values[order], starts, axis=0)
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
 class Trainer:
-    """Noise-contrastive estimation with noise words shared by a batch."""
+    """Noise-contrastive estimation of classes and of words within their class.
+
+    A batch shares its noise classes. Noise words are drawn evenly from the class
+    of each token, whose words are about equally frequent.
+    """
 
     def __init__(self, model: Model, seed: int):
         self.model, self.random = model, np.random.default_rng(seed)
-        self.cumulative = np.cumsum(model.unigram)
-        self.steps = [np.full(x.shape, 0.01, "f4") for x in (model.inputs, model.outputs,
-                                                            model.mixing)]
-
-    def _move(self, which: int, values: np.ndarray, gradient: np.ndarray) -> None:
-        self.steps[which] += gradient ** 2
-        values -= LEARNING_RATE * gradient / np.sqrt(self.steps[which])
+        self.cumulative = np.cumsum(model.shares)
+        self.expected = np.log(NOISE * model.shares).astype("f4")
+        self.steps = np.full(len(model.weights), FIRST_STEP, "f4")
+
+    def _move(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        self.steps[rows] += (gradient ** 2).mean(axis=1)
+        self.model.weights[rows] -= (LEARNING_RATE * gradient
+                                     / np.sqrt(self.steps[rows])[:, None])
+
+    def _class_gradients(self, predicted: np.ndarray, own: np.ndarray
+                         ) -> tuple[np.ndarray, np.ndarray]:
+        classes = self.model.classes
+        noise = np.searchsorted(self.cumulative, self.random.random(NOISE) * self.cumulative[-1])
+        noise = np.minimum(noise, len(classes) - 1)
+        pull = _sigmoid((predicted * classes[own]).sum(axis=1) - self.expected[own]) - 1
+        push = _sigmoid(predicted @ classes[noise].T - self.expected[noise])
+        back = pull[:, None] * classes[own] + push @ classes[noise]
+        gradient = np.zeros_like(classes)
+        for rows, values in (_sums(own, pull[:, None] * predicted), _sums(noise, push.T @ predicted)):
+            gradient[rows] += values
+        return back, gradient / len(own)
 
     def step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
-        m, size = self.model, len(targets)
-        noise = np.searchsorted(self.cumulative, self.random.random(NOISE) * self.cumulative[-1])
-        noise = np.minimum(noise, len(m.unigram) - 1)
-        expected = np.log(NOISE * m.unigram).astype("f4")
-        predicted = m.predicted(contexts)
-        own = (predicted * m.outputs[targets, :-1]).sum(axis=1) + m.outputs[targets, -1]
-        other = predicted @ m.outputs[noise, :-1].T + m.outputs[noise, -1]
-        # Gradients of the logistic loss: true words against noise words.
-        pull = -1 / (1 + np.exp(np.clip(own - expected[targets], -30, 30))) / size
-        push = 1 / (1 + np.exp(np.clip(expected[noise] - other, -30, 30))) / size
-        back = pull[:, None] * m.outputs[targets, :-1] + push @ m.outputs[noise, :-1]
-
-        chosen = np.zeros((len(m.unigram), size), "f4")
-        chosen[targets, np.arange(size)] = pull
-        outputs = np.column_stack([chosen @ predicted, chosen.sum(axis=1)])
-        np.add.at(outputs, noise, np.column_stack([push.T @ predicted, push.sum(axis=0)]))
-        inputs, mixing = np.zeros_like(m.inputs), np.zeros_like(m.mixing)
-        for j, context in enumerate(contexts):
-            chosen = np.zeros((len(m.unigram), size), "f4")
-            chosen[context, np.arange(size)] = 1
-            summed = chosen @ back
-            inputs += summed * m.mixing[j]
-            mixing[j] = (summed * m.inputs).sum(axis=0)
-        self._move(0, m.inputs, inputs)
-        self._move(1, m.outputs, outputs)
-        self._move(2, m.mixing, mixing)
+        m, size = self.model, self.model.starts[-1]
+        predicted, own = m.predicted(contexts), m.classes_of(targets)
+        back, classes = self._class_gradients(predicted, own)
+
+        first, width = m.starts[own], np.diff(m.starts)[own]
+        several = np.flatnonzero(width > 1)
+        first, width = first[several, None], width[several, None]
+        noise = first + (self.random.random((len(several), NOISE_IN_CLASS)) * width).astype("i8")
+        words = np.hstack([targets[several, None], noise])
+        vectors, wanted = m.outputs[words], predicted[several]
+        scores = (vectors @ wanted[:, :, None])[:, :, 0]
+        error = _sigmoid(scores - np.log(NOISE_IN_CLASS / width).astype("f4"))
+        error[:, 0] -= 1
+        back[several] += (error[:, None] @ vectors)[:, 0]
+        outputs = (error[:, :, None] * wanted[:, None]).reshape(-1, DIMENSIONS + 1)
+
+        back[:, -1] = 0
+        mixing = np.stack([(back * m.inputs[c]).mean(axis=0) for c in contexts])
+        inputs = np.concatenate([back * weight for weight in m.mixing])
+        self._move(*_sums(contexts.ravel(), inputs))
+        if len(several):
+            rows, gradient = _sums(words.ravel(), outputs)
+            self._move(size + rows, gradient)
+        self._move(2 * size + np.arange(len(classes)), classes)
+        self._move(len(m.weights) - CONTEXT + np.arange(CONTEXT), mixing)
+
+
+def _blocks(rows: np.ndarray, amounts: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
+    """Changed rows in ascending order, packed by blocks of the model."""
+    packed = np.empty(len(rows), CHANGE)
+    packed["row"], packed["amount"], packed["change"] = rows, amounts, changes
+    edges = np.flatnonzero(np.diff(rows // BLOCK_ROWS, prepend=-1, append=-1))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(rows[edges[:-1]] // BLOCK_ROWS, pa.int64()),
+         pa.array([packed[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())],
+        names=["block", "changes"])
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Average the changes of each row by how much was learned for it."""
+    read = b"".join(part for batch in batches for part in batch.column(1).to_pylist())
+    if read:
+        found = np.frombuffer(read, CHANGE)
+        amounts = found["amount"][:, None].astype("f8")
+        rows, sums = _sums(found["row"], np.hstack([amounts, found["change"] * amounts]))
+        yield _blocks(rows, sums[:, 0], sums[:, 1:] / sums[:, :1])
 
 
 def train_round(docs: DataFrame, text_col: str, model: Model) -> Model:
     """Every task trains on all of its texts from ``model`` on; the copies are averaged."""
-    schema = pa.schema([("row", pa.int32()), ("weight", pa.float64()),
-                        ("values", pa.list_(pa.float64()))])
+    schema = "block long, changes binary"
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Model(model.keys, model.unigram, model.inputs.copy(), model.outputs.copy(),
-                    model.mixing.copy())
-        trainer, trained = Trainer(own, 1), 0
+        own = replace(model, weights=model.weights.copy())
+        trainer = Trainer(own, 1)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 contexts, targets = [], []
@@ -180,28 +287,18 @@ def train_round(docs: DataFrame, text_col: str, model: Model) -> Model:
                 for at in range(0, len(order), BATCH):
                     part = order[at:at + BATCH]
                     trainer.step(contexts[:, part], targets[part])
-                trained += len(targets)
-        if trained:
-            rows = [*np.column_stack([own.inputs, own.outputs]).astype("f8"),
-                    *own.mixing.astype("f8")]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(rows)), pa.int32()), pa.array([float(trained)] * len(rows)),
-                 pa.array([r.tolist() for r in rows], schema.field(2).type)], schema=schema)
+        learned = trainer.steps - np.float32(FIRST_STEP)
+        rows = np.flatnonzero(learned > 0)
+        if len(rows):
+            yield _blocks(rows, learned[rows], own.weights[rows] - model.weights[rows])
 
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    averaged = (texts.mapInArrow(train, "row int, weight double, values array<double>")
-                .select("row", "weight", F.posexplode("values").alias("place", "value"))
-                .groupBy("row", "place")
-                .agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")))
-    size = len(model.unigram)
-    table = np.zeros((size + CONTEXT, 2 * DIMENSIONS + 1), "f4")
-    found = averaged.collect()  # the parameters of one model
-    for row, place, value in found:
-        table[row, place] = value
-    if not found:
-        return model
-    return Model(model.keys, model.unigram, table[:size, :DIMENSIONS].copy(),
-                 table[:size, DIMENSIONS:].copy(), table[size:, :DIMENSIONS].copy())
+    averaged = texts.mapInArrow(train, schema).repartition("block").mapInArrow(_average, schema)
+    weights = model.weights.copy()
+    for part in averaged.toArrow().column(1).to_pylist():  # the parameters of one model
+        found = np.frombuffer(part, CHANGE)
+        weights[found["row"]] += found["change"]
+    return replace(model, weights=weights)
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -218,36 +315,37 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts = reliable_checkpoint(count_tokens(training, text_col))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     log_all = float(np.log10(total + SMOOTHING * (distinct + 1)))
-    # A fixed number of words; all others are looked up through a join below.
-    top = counts.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).collect()
-    frequent = np.array([r["key"] for r in top], "i8").view("u8")
-    often = np.array([r["n"] for r in top], float)
-    order = np.argsort(frequent)
-    known, known_log = frequent[order], np.log10(often[order] + SMOOTHING) - log_all
-
-    own = np.argsort(frequent[:OUTCOMES - 1])
-    shares = (often[:OUTCOMES - 1][own] + SMOOTHING) / 10 ** log_all
+    # The words of the model; all others are looked up through a join below.
+    often = counts.where(F.col("n") >= LEAST_COUNT).toArrow()
+    known, n = often.column("key").to_numpy().view("u8"), often.column("n").to_numpy()
+    order = np.argsort(known)
+    known, known_log = known[order], np.log10(n[order] + SMOOTHING) - log_all
+    shares = 10 ** known_log
     rest = max(1 - shares.sum(), 1e-12)
-    model = Model.start(frequent[:OUTCOMES - 1][own], np.append(shares, rest))
+    model = Model.start(known, np.append(shares, rest))
     for k in range(ROUNDS):
         turn = F.pmod(F.xxhash64(id_col), F.lit(ROUNDS)) == k
         model = train_round(training.where(turn), text_col, model)
 
     def make():
-        def score(text: str) -> tuple:
-            tokens = token_keys(text)
-            outcomes = model.outcomes(tokens)
-            place = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
-            is_known = known[place] == tokens if len(known) else np.zeros(len(tokens), bool)
-            logs = known_log[place[is_known]]
-            other = outcomes == len(model.keys)
-            modelled = model.log_probabilities(outcomes).sum() / np.log(10)
-            modelled += logs[other[is_known]].sum() - other.sum() * np.log10(rest)
-            return (len(tokens), int(is_known.sum()), float(logs.sum()), float(modelled),
-                    tokens[~is_known].view("i8"))
+        def score(texts: list[str]) -> list[tuple]:
+            tokens = [token_keys(text) for text in texts]
+            outcomes = [model.outcomes(t) for t in tokens]
+            modelled = model.log_probabilities(
+                np.concatenate(outcomes),
+                np.concatenate([model.contexts(o) for o in outcomes], axis=1)) / np.log(10)
+            rows, at = [], 0
+            for keys in tokens:
+                place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+                is_known = known[place] == keys if len(known) else np.zeros(len(keys), bool)
+                total = modelled[at:at + len(keys)].sum() - (~is_known).sum() * np.log10(rest)
+                at += len(keys)
+                rows.append((len(keys), int(is_known.sum()), float(known_log[place[is_known]].sum()),
+                             float(total), keys[~is_known].view("i8")))
+            return rows
         return score
 
-    scored = reliable_checkpoint(map_texts(
+    scored = reliable_checkpoint(map_text_lists(
         docs.withColumn("__text_key", F.xxhash64(text_col)), text_col, [id_col, "__text_key"], make,
         "n_tokens long, n_known long, base double, model double, rare array<long>"))
     rare = (scored.select(id_col, "__text_key", F.explode("rare").alias("key"))

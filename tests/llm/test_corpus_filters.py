@@ -176,8 +176,7 @@ def test_preference_pairs(spark):
 
 
 def test_scores(spark, monkeypatch):
-    monkeypatch.setattr(log_bilinear, "FREQUENT_WORDS", 20)
-    monkeypatch.setattr(log_bilinear, "OUTCOMES", 12)
+    monkeypatch.setattr(log_bilinear, "LEAST_COUNT", 270)  # about half of the words
     r = random.Random(7)
     # Every second word follows from the one before it.
     texts = [" ".join(f"W{k} w{(k * 7) % 30}" for k in r.choices(range(30), k=60)) for _ in range(300)]
@@ -208,6 +207,28 @@ def test_model_is_normalised():
     assert 0 < sum(last) <= 3
 
 
+def test_every_repeated_word_is_predicted_from_context():
+    r = np.random.default_rng(8)
+    pairs = r.permutation(2000).reshape(-1, 2)
+    tokens = pairs[r.integers(0, len(pairs), 40_000)].ravel().astype("u8")
+    keys, counts = np.unique(tokens, return_counts=True)
+    shares = counts / counts.sum() * 0.999
+    model = log_bilinear.Model.start(keys, np.append(shares, 0.001))
+    outcomes = model.outcomes(tokens)
+    assert len(set(outcomes)) == len(keys) > 1900
+    start = model.log_probabilities(outcomes)
+    assert start == pytest.approx(np.log(shares[np.searchsorted(keys, tokens)]), abs=1e-3)
+    trainer, contexts = log_bilinear.Trainer(model, 0), model.contexts(outcomes)
+    for _ in range(10):
+        for at in range(0, len(tokens), 2000):
+            trainer.step(contexts[:, at:at + 2000], outcomes[at:at + 2000])
+    # The second word of each pair follows from the first.
+    assert model.log_probabilities(outcomes)[1::2].mean() > start[1::2].mean() + 1
+    every = np.arange(len(keys) + 1)
+    context = np.repeat(contexts[:, 1:2], len(every), axis=1)
+    assert np.exp(model.log_probabilities(every, context)).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_stages_keep_columns_and_survive_odd_tables(spark, texts, tmp_path):
     r = random.Random(8)
     rows = [(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts + [prose(r, 50)])]
