@@ -1,12 +1,13 @@
 """URL filter: explicit rules first, then a weighted vocabulary.
 
 Strict terms reject a URL at once; soft terms only when several different ones
-occur. One Aho-Corasick automaton finds all terms in a single pass, and a term
-counts only where no letter or digit touches it.
+occur. One Aho-Corasick automaton finds all terms and their inflected forms in a
+single pass, and a form counts only where no letter or digit touches it.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -31,15 +32,39 @@ SOFT_TERMS = ("ads", "adult", "bet", "bonus", "cheap", "crack", "dating", "farm"
 SOFT_HITS = 2
 
 
+ADJECTIVES = ("cheap", "free", "hot")
+PLURALS = ("ads", "pills")
+
+
+def inflected(term: str) -> set[str]:
+    """The term with its regular plural, verb forms and, for adjectives, comparisons."""
+    stem = term
+    if re.fullmatch(r"[^aeiou]*[aeiou][^aeiouwxy]", term):
+        stem = term + term[-1]
+    elif term.endswith("e"):
+        stem = term[:-1]
+    if re.search(r"[^aeiou]y$", term):
+        forms = {term[:-1] + "ies", term[:-1] + "ied"}
+    else:
+        forms = {term + ("es" if re.search(r"([sxz]|[cs]h)$", term) else "s"), stem + "ed"}
+    forms |= {term, (term if term.endswith("ee") else stem) + "ing"}
+    if term in PLURALS:
+        forms = {term, term[:-1]}
+    if term in ADJECTIVES:
+        forms |= {stem + "er", stem + "est"}
+    return forms
+
+
 @lru_cache(maxsize=8)
 def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]):
     import ahocorasick
 
     automaton = ahocorasick.Automaton()
-    for term in soft:
-        automaton.add_word(term.lower(), (term.lower(), False))
-    for term in strict:
-        automaton.add_word(term.lower(), (term.lower(), True))
+    # Later words replace equal ones: a listed term counts as itself, and strict terms win.
+    for terms, is_strict in ((soft, False), (strict, True)):
+        terms = [term.lower() for term in terms]
+        for form, term in [(f, t) for t in terms for f in inflected(t)] + [(t, t) for t in terms]:
+            automaton.add_word(form, (len(form), term, is_strict))
     if len(automaton):
         automaton.make_automaton()
     return automaton
@@ -47,11 +72,11 @@ def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]):
 
 def vocabulary_hits(url: str, strict: tuple[str, ...] = STRICT_TERMS,
                     soft: tuple[str, ...] = SOFT_TERMS) -> tuple[set[str], set[str]]:
-    """The different strict and soft terms that stand alone in ``url``."""
+    """The different strict and soft terms of which a form stands alone in ``url``."""
     automaton, found = _automaton(strict, soft), (set(), set())
     url = url.lower()
-    for end, (term, is_strict) in automaton.iter(url) if len(automaton) else ():
-        start = end + 1 - len(term)
+    for end, (length, term, is_strict) in automaton.iter(url) if len(automaton) else ():
+        start = end + 1 - length
         if not (url[start - 1:start].isalnum() or url[end + 1:end + 2].isalnum()):
             found[0 if is_strict else 1].add(term)
     return found
