@@ -4,7 +4,8 @@ The automaton holds every run of words of every template. Streaming a text
 through it gives, at each word, the longest run ending there that some template
 contains (matching statistics). Long runs that follow each other in the text
 and in a template are chained, and the share of the template that a chain
-covers is its score.
+covers is its score. Short runs count only where they continue a chain. Names of
+licences are too short for that and count where they stand as a whole.
 """
 
 from __future__ import annotations
@@ -21,27 +22,64 @@ PHRASES = {
     "general public license": "gpl",
     "all rights reserved": "reserved",
 }
-# Notices by which files commonly state their licence.
+# Short names of licences, each enough for its label.
+NAMES = {
+    "apache-2.0": ("Apache License 2.0", "Apache License, Version 2.0", "Apache-2.0",
+                   "Apache 2.0 License", "Apache Software License 2.0"),
+    "mit": ("MIT License", "MIT Licence", "MIT licensed", "License: MIT", "Identifier: MIT"),
+    "bsd": ("BSD License", "BSD Licence", "BSD-style license", "BSD-2-Clause", "BSD-3-Clause",
+            "2-Clause BSD", "3-Clause BSD"),
+    "gpl": ("GNU GPL", "GPLv2", "GPLv3", "GPL-2.0", "GPL-3.0", "GPL License"),
+    "mpl-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, Version 2.0",
+                "Mozilla Public License, v. 2.0", "MPL-2.0", "MPL 2.0"),
+    "isc": ("ISC License", "ISC Licence", "License: ISC", "Identifier: ISC"),
+    "cc0": ("CC0", "CC0-1.0", "Creative Commons Zero"),
+    "epl": ("Eclipse Public License", "EPL-1.0", "EPL-2.0"),
+    "cc-by-nc": ("CC BY-NC", "Creative Commons Attribution-NonCommercial"),
+}
+# Notices by which files commonly state their licence, and the main parts of licences.
 TEMPLATES = {
     "apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License. You may obtain a "
         "copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under "
+        "the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF "
+        "ANY KIND, either express or implied",
     ),
     "mit": (
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files, to deal in the Software without "
         "restriction",
+        "The above copyright notice and this permission notice shall be included in all copies "
+        "or substantial portions of the Software",
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer",
+    ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+        "or without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies",
+    ),
+    "cc0": (
+        "To the extent possible under law, the author has waived all copyright and related or "
+        "neighboring rights to this work",
+    ),
+    "epl": (
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License",
     ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3",
         "This program is free software: you can redistribute it and/or modify it under the "
         "terms of the GNU General Public License as published by the Free Software Foundation",
+        "Everyone is permitted to copy and distribute verbatim copies of this license document, "
+        "but changing it is not allowed",
     ),
     "mpl-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
@@ -136,7 +174,9 @@ class SuffixAutomaton:
 
 class LicenseScanner:
     def __init__(self, phrases: Mapping[str, str], templates: Mapping[str, Sequence[str]],
-                 shortest_run: int, largest_gap: int):
+                 names: Mapping[str, Sequence[str]], shortest_run: int, largest_gap: int):
+        self.names = [(label, b" " + b" ".join(license_words(name)) + b" ")
+                      for label, listed in names.items() for name in listed]
         self.phrases = [(license_words(p), label) for p, label in phrases.items()]
         listed = [(label, license_words(t)) for label, texts in templates.items() for t in texts]
         self.labels, self.sizes = [x[0] for x in listed], [len(x[1]) for x in listed]
@@ -156,39 +196,49 @@ class LicenseScanner:
 
     def shares(self, words: list[bytes]) -> dict[str, float]:
         """For each label, the largest share of one of its templates that a chain covers."""
-        best: dict[str, float] = {}
-        chains: dict[int, tuple[int, int, int]] = {}
+        joined = b" " + b" ".join(words) + b" "
+        best = {label: 1.0 for label, name in self.names if name in joined}
+        # Chains of long runs, and chains that short runs continue as well.
+        long: dict[int, tuple[int, int, int]] = {}
+        mixed: dict[int, tuple[int, int, int]] = {}
+        latest = -self.largest_gap - 1
         for end, length, state in self.automaton.longest_runs(words):
-            if length < self.shortest_run:
+            is_long = length >= self.shortest_run
+            if not is_long and end - length - latest > self.largest_gap:
                 continue
             for template, stop in self.automaton.ends[state]:
-                at, to, covered = chains.get(template, (0, 0, 0))
-                gap, begin = end - length - at, stop - length
-                if covered and 0 <= gap <= self.largest_gap and begin >= to:
-                    covered += length
-                else:
-                    covered = length
-                chains[template] = end, stop, covered
-                label = self.labels[template]
-                best[label] = max(best.get(label, 0.0), covered / self.sizes[template])
+                for chains in (long, mixed) if is_long else (mixed,):
+                    at, to, covered = chains.get(template, (0, 0, 0))
+                    gap, begin = end - length - at, stop - length
+                    if covered and 0 <= gap <= self.largest_gap and begin >= to:
+                        covered += length
+                    elif is_long:
+                        covered = length
+                    else:
+                        continue
+                    chains[template] = end, stop, covered
+                    latest = end
+                    label = self.labels[template]
+                    best[label] = max(best.get(label, 0.0), covered / self.sizes[template])
         return best
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   phrases: Mapping[str, str] = PHRASES,
                   templates: Mapping[str, Sequence[str]] = TEMPLATES,
+                  names: Mapping[str, Sequence[str]] = NAMES,
                   shortest_run: int = SHORTEST_RUN, largest_gap: int = LARGEST_GAP,
                   smallest_share: float = SMALLEST_SHARE) -> DataFrame:
     """One row per input row with the licences that its text names.
 
     ``n_words``; ``n_base`` (places of the phrases) with ``first_word`` and
     ``last_word`` (smallest and largest start, null without one);
-    ``base_labels`` of the phrases; ``labels``, which adds those of templates
-    covered to at least ``smallest_share``; ``score``, the largest share. Null
+    ``base_labels`` of the phrases; ``labels``, which adds those of names and of
+    templates covered to at least ``smallest_share``; ``score``, the largest share. Null
     texts count as empty.
     """
     def make():
-        scanner = LicenseScanner(phrases, templates, shortest_run, largest_gap)
+        scanner = LicenseScanner(phrases, templates, names, shortest_run, largest_gap)
 
         def describe(text: str) -> tuple:
             words = license_words(text)
