@@ -335,13 +335,18 @@ def chisq_goodness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- sparse export
 
+def latest_by_pair(df: DataFrame) -> DataFrame:
+    """One rating for each user and movie: the latest, at equal times the larger."""
+    return rated(df).groupBy("user_id", "movie_id").agg(
+        F.max_by("rating", F.struct("ts", "rating")).alias("rating"))
+
+
 def user_rows(df: DataFrame) -> DataFrame:
     """One sparse row per user: latest rating per (user, movie), ids ascending.
 
     size is the largest movie id among all entries plus one.
     """
-    latest = rated(df).groupBy("user_id", "movie_id").agg(
-        F.max_by("rating", F.struct("ts", "rating")).alias("rating"))
+    latest = latest_by_pair(df)
     width = latest.agg((F.max("movie_id") + 1).alias("size"))
     rows = latest.groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("e"))

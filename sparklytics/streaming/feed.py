@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -125,15 +124,15 @@ def start_retraining(feed: DataFrame, history_dir: str, holdout: DataFrame, cata
         good.select("user_id", "movie_id", "rating", F.lit("feed").alias("source")) \
             .write.mode("overwrite").parquet(f"{history_dir}/batch_id={batch_id}")
         history = read_accumulated(spark, history_dir)
-        model = recommend.fit_als(history, rank, iterations, reg, seed)
-        rmse = recommend.model_rmse(model, holdout)
+        factors = recommend.fit_factors(history, rank, iterations, reg, seed)
+        rmse = recommend.rmse_with_coverage(holdout, factors).first()["rmse"]
         mean = history.agg(F.avg("rating")).first()[0]
         base = holdout.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
         best = best_so_far(spark, batch_id)
         promoted = rmse is not None and (best is None or rmse < best["rmse"])
         model_path = f"{work_dir}/models/batch_id={batch_id}"
         if promoted:
-            model.write().overwrite().save(model_path)
+            factors.write.mode("overwrite").parquet(model_path)
         gain = None if rmse is None or not base else (base - rmse) / base * 100.0
         entry = {"rmse": rmse, "baseline_rmse": base,
                  "gain_percent": gain, "promoted": promoted,
@@ -141,11 +140,11 @@ def start_retraining(feed: DataFrame, history_dir: str, holdout: DataFrame, cata
         spark.createDataFrame([(json.dumps(entry),)], "value STRING").write.mode("overwrite") \
             .text(f"{work_dir}/rounds/batch_id={batch_id}")
         if entry["model"]:
-            current = ALSModel.load(entry["model"])
+            current = spark.read.parquet(entry["model"])
             users = good.select("user_id").distinct()
             all_seen = seen.select("user_id", "movie_id").unionByName(
                 history.select("user_id", "movie_id"))
-            recs = recommend.rank_unseen(users, recommend.factor_table(current), catalogue,
+            recs = recommend.rank_unseen(users, current, catalogue,
                                          all_seen, n, "predicted")
             recs.write.mode("overwrite").parquet(f"{work_dir}/recommendations/batch_id={batch_id}")
 
@@ -170,7 +169,7 @@ def recommend_after_feed(history: DataFrame, feed_users: DataFrame, seen: DataFr
                          iterations: int = 20, n: int = 10, seed: int = 42) -> DataFrame:
     """Top ``n`` unseen catalogue movies for each feed user from a model fitted on
     the final history; users without factors get no rows."""
-    factors = recommend.factor_table(recommend.fit_als(history, rank, iterations, reg, seed))
+    factors = recommend.fit_factors(history, rank, iterations, reg, seed)
     ranked = recommend.rank_unseen(feed_users, factors, catalogue, seen, n, "predicted")
     return recommend.with_titles(ranked, catalogue,
                                  ["user_id", "position", "movie_id", "title", "predicted"])

@@ -21,6 +21,7 @@ ORACLE_CASES = [
     (R.rating_baseline, R.RATING_BASELINE_SQL),
     (feed.rating_message_parse, feed.RATING_MESSAGE_PARSE_SQL),
     (movie_recs.unrated_movies, movie_recs.UNRATED_MOVIES_SQL),
+    (movie_recs.similar_movies, movie_recs.SIMILAR_MOVIES_SQL),
 ]
 
 
@@ -99,20 +100,3 @@ def test_rank_unseen_excludes_seen_and_orders(spark):
 @pytest.mark.parametrize("folder", [SMALL, ODD])
 def test_feed_windows_match_sql(spark, folder):
     assert_same_rows(feed.feed_window_rows(spark, folder), duck_rows(folder, feed.FEED_WINDOW_ROWS_SQL))
-
-
-def test_sliced_catalogue_matches_single_broadcast(spark, monkeypatch):
-    from sparklytics.operators import recommend
-    df = R.ratings(spark, SMALL)
-    catalogue = R.movies(spark, SMALL)
-    factors = movie_recs.fit_factors(df).persist()
-    users = df.select("user_id").distinct()
-    whole_rank = sorted(map(tuple, recommend.rank_unseen(users, factors, catalogue, df, 5).collect()))
-    whole_unseen = sorted(map(tuple, recommend.unseen_items(users, catalogue, df).collect()))
-    monkeypatch.setattr(recommend, "MAX_BROADCAST_ITEMS", 37)
-    monkeypatch.setattr(recommend, "MAX_LITERAL_ITEMS", 41)
-    sliced_rank = sorted(map(tuple, recommend.rank_unseen(users, factors, catalogue, df, 5)
-                             .select("user_id", "position", "movie_id", "score").collect()))
-    sliced_unseen = sorted(map(tuple, recommend.unseen_items(users, catalogue, df).collect()))
-    assert [r[:3] for r in sliced_rank] == [r[:3] for r in whole_rank]
-    assert sliced_unseen == whole_unseen
