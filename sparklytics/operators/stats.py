@@ -7,8 +7,10 @@ reach the Spark driver, where a closed-form tail probability may be attached.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,8 @@ from sparklytics.functions.distributions import chi2_upper_tail
 from sparklytics.operators.ordering import running_totals
 
 _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
+# Sample values that meet all points of a density at once.
+VALUES_AT_ONCE = 4096
 
 
 def column_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -177,18 +181,28 @@ def kernel_density(df: DataFrame, value: str, points: Sequence[float],
                    bandwidth: float) -> DataFrame:
     """Gaussian kernel density at each distinct point, divided by the sample size.
 
-    The sample is reduced to distinct values first; each distinct value then
-    meets the (caller-sized) list of points through ``explode`` and a partial
-    aggregate, so only one row per point and task is shuffled.
+    Each task adds up the kernels of all points over its Arrow batches, so that only its
+    sums are shuffled. Equal values of a batch are evaluated once.
     """
-    pts = sorted(set(float(p) for p in points))
-    sample = df.where(F.col(value).isNotNull()).groupBy(
-        F.col(value).cast("double").alias("__s")).agg(F.count(F.lit(1)).alias("__c"))
-    z = (F.col("point") - F.col("__s")) / F.lit(bandwidth)
-    kern = F.exp(-0.5 * z * z) * F.lit(_INV_SQRT_2PI / bandwidth) * F.col("__c")
-    spread = sample.select("__s", "__c", F.explode(F.array(*[F.lit(p) for p in pts])).alias("point"))
-    sums = spread.groupBy("point").agg(F.sum(kern).alias("__k"), F.sum("__c").alias("__n"))
-    return sums.select("point", (F.col("__k") / F.col("__n")).alias("density"))
+    pts = np.array(sorted(set(float(p) for p in points)))
+    sample = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double"))
+    schema = pa.schema([("n", pa.int64()), ("point", pa.float64()), ("kernels", pa.float64())])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, sums = 0, np.zeros(len(pts))
+        for batch in batches:
+            values, counts = np.unique(batch.column(0).to_numpy(), return_counts=True)
+            n += int(counts.sum())
+            for i in range(0, len(values), VALUES_AT_ONCE):
+                z = (pts[:, None] - values[i:i + VALUES_AT_ONCE]) / bandwidth
+                sums += np.exp(-0.5 * z * z) @ counts[i:i + VALUES_AT_ONCE]
+        if n:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([n] * len(pts), pa.int64()), pa.array(pts), pa.array(sums)], schema=schema)
+
+    return (sample.mapInArrow(add_up, "n long, point double, kernels double")
+            .groupBy("point").agg((F.sum("kernels") * F.lit(_INV_SQRT_2PI / bandwidth)
+                                   / F.sum("n")).alias("density")))
 
 
 def exponential_cdf(scale: float) -> Callable[[Column], Column]:

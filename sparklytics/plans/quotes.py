@@ -83,6 +83,27 @@ FROM f WHERE LEN(f) >= 2
 """
 
 
+QUALITY_SQL = r"""
+WITH l AS (SELECT recv_ts, line, STRING_SPLIT(line, ',') AS parts FROM quote_lines),
+f AS (SELECT recv_ts, line,
+             CASE WHEN LEN(parts) = 1 THEN parts
+                  ELSE parts[1:COALESCE(LIST_MAX(LIST_TRANSFORM(GENERATE_SERIES(1, LEN(parts)),
+                                  lambda i: CASE WHEN parts[i] <> '' THEN i END)), 0)] END AS f
+      FROM l),
+t AS (SELECT *, TRIM(f[6], ' ') AS price, TRIM(f[2], ' ') AS traded FROM f),
+s AS (SELECT recv_ts, CASE WHEN REGEXP_FULL_MATCH(traded, '[0-9]{14}')
+                           THEN TRY_STRPTIME(traded, '%Y%m%d%H%M%S') END AS traded,
+             CASE WHEN REGEXP_FULL_MATCH(line, '\s*') THEN 'empty' WHEN LEN(f) <> 6 THEN 'fields'
+                  WHEN NOT REGEXP_FULL_MATCH(price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                       OR COALESCE(TRY_CAST(price AS DOUBLE), 0) <= 0 THEN 'price' END AS fault
+      FROM t),
+r AS (SELECT *, COALESCE(fault, CASE WHEN traded IS NULL THEN 'time' ELSE 'ok' END) AS status FROM s)
+SELECT DATE_TRUNC('hour', recv_ts) AS hour_start, status, COUNT(*) AS n_lines,
+       MAX(CASE WHEN status = 'ok' THEN EPOCH_US(recv_ts) - EPOCH_US(traded) END) / 1e6 AS max_delay_s
+FROM r GROUP BY ALL
+"""
+
+
 def daily_bars(lines: DataFrame) -> DataFrame:
     """Open, high, low and close, volume and average price per code, currency and UTC day.
 

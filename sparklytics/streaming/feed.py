@@ -1,10 +1,9 @@
 """Streaming jobs over the rating feed: exactly-once ingest, history accumulation
 and online retraining of the recommender.
 
-A broker delivers each partition in the order of its offsets, and a redelivered
-message keeps its offset. A micro-batch therefore takes only messages above the
-highest offset that earlier batches stored for their partition. Broker times
-play no part, so late messages stay, and the state is one row a partition.
+A redelivered message keeps its offset. A micro-batch therefore takes only messages
+whose offsets no earlier batch has taken from their partition. Broker times and the order
+of arrival play no part, so late messages stay.
 Every micro-batch writes its output under its own batch id and overwrites it
 on replay, so a restart from the checkpoint neither loses nor repeats rows.
 """
@@ -13,7 +12,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,26 +20,42 @@ from pyspark.sql.streaming import StreamingQuery
 from sparklytics.operators import recommend
 from sparklytics.plans.feed import MESSAGE_KEY, RECORD_COLUMNS, classify_records, explode_records
 
-OFFSETS = "topic STRING, kafka_partition INT, kafka_offset BIGINT"
 PARTITION_KEY = MESSAGE_KEY[:2]
+RANGES = "topic STRING, kafka_partition INT, first BIGINT, last BIGINT"
+OFFSETS_A_BLOCK = 1 << 16
+
+
+def joined_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """Ranges ``first`` to ``last`` with those that touch or overlap made one, by ``keys``."""
+    order = Window.partitionBy(*keys).orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("first") > reached + 1, F.lit(False)).cast("int")
+    return (ranges.withColumn("apart", apart).withColumn("island", F.sum("apart").over(order))
+            .groupBy(*keys, "island").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .drop("island"))
 
 
 def new_messages(batch: DataFrame, batch_id: int, offsets_dir: str) -> DataFrame:
-    """Messages that no earlier batch has taken, each once; stores the offsets reached.
+    """Messages that no earlier batch has taken, each once; stores the offsets taken so far.
 
-    A replayed batch compares with the batches before it only, so it gives the
-    same messages again.
+    What was taken is a set of offset ranges for each partition of the topic, usually a single one,
+    so a message that arrives after later ones is still new. Each batch reads what the
+    batch before it stored and nothing else; a replayed batch gives the same messages again.
     """
     spark = batch.sparkSession
-    batch.groupBy(*PARTITION_KEY).agg(F.max("kafka_offset").alias("kafka_offset")) \
+    taken = spark.createDataFrame([], RANGES) if batch_id == 0 else \
+        spark.read.schema(RANGES).parquet(f"{offsets_dir}/batch_id={batch_id - 1}")
+    offsets = batch.select(*PARTITION_KEY, F.col("kafka_offset").alias("first"),
+                           F.col("kafka_offset").alias("last"),
+                           F.floor(F.col("kafka_offset") / OFFSETS_A_BLOCK).alias("block")).distinct()
+    # Within blocks first, so that no task has to put all offsets of a partition in order.
+    added = joined_ranges(offsets, [*PARTITION_KEY, "block"]).drop("block")
+    joined_ranges(taken.unionByName(added), PARTITION_KEY) \
         .write.mode("overwrite").parquet(f"{offsets_dir}/batch_id={batch_id}")
-    reached = (spark.read.schema(f"{OFFSETS}, batch_id BIGINT").parquet(offsets_dir)
-               .where(F.col("batch_id") < batch_id)
-               .groupBy(*PARTITION_KEY).agg(F.max("kafka_offset").alias("__reached")))
-    # One row for each partition of the topic.
-    return (batch.join(F.broadcast(reached), PARTITION_KEY, "left")
-            .where(F.col("__reached").isNull() | (F.col("kafka_offset") > F.col("__reached")))
-            .drop("__reached").dropDuplicates(MESSAGE_KEY))
+    known = [F.col(f"batch.{c}") == F.col(f"taken.{c}") for c in PARTITION_KEY]
+    return (batch.alias("batch").join(
+        taken.alias("taken"), [*known, F.col("kafka_offset").between(F.col("first"), F.col("last"))],
+        "left_anti").dropDuplicates(MESSAGE_KEY))
 
 
 def decode_batch(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -117,10 +132,10 @@ def start_retraining(feed: DataFrame, history_dir: str, holdout: DataFrame, cata
         return earlier.orderBy(F.col("rmse").asc(), F.col("batch_id").desc()).first()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
         good, _ = decode_batch(new_messages(batch, batch_id, f"{history_dir}-offsets"))
+        if batch.isEmpty():
+            return
         good.select("user_id", "movie_id", "rating", F.lit("feed").alias("source")) \
             .write.mode("overwrite").parquet(f"{history_dir}/batch_id={batch_id}")
         history = read_accumulated(spark, history_dir)

@@ -12,7 +12,7 @@ longer change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,28 +22,48 @@ from sparklytics.functions.times import parse_compact_time
 PARSED_COLUMNS = ["recv_ts", "code", "trade_time", "market", "currency", "volume", "price"]
 
 
+def quote_fields(lines: DataFrame) -> DataFrame:
+    """Each line split into ``fields``, with its ``price`` where that is a finite number above 0."""
+    fields = split_fields(F.col("line"), ",")
+    price = decimal_or_null(F.trim(F.try_element_at(fields, F.lit(6))))
+    return lines.select("recv_ts", "line", fields.alias("fields"),
+                        F.when(price > 0, price).alias("price"))
+
+
+def _field(i: int) -> Column:
+    return F.try_element_at("fields", F.lit(i))
+
+
 def parse_quotes(lines: DataFrame) -> DataFrame:
     """Well-formed lines only, typed: code as written, other fields trimmed.
 
     ``market_as_written`` keeps the untrimmed market field for reports keyed on it.
     """
-    f = split_fields(F.col("line"), ",")
-    price_text = F.trim(F.try_element_at(f, F.lit(6)))
-    price = decimal_or_null(price_text)
-    ok = (F.size(f) == 6) & (price > 0)
-    fields = lines.select("recv_ts", f.alias("__f"), price.alias("price"), ok.alias("__ok"))
-    good = fields.where(F.coalesce(F.col("__ok"), F.lit(False)))
+    good = quote_fields(lines).where((F.size("fields") == 6) & F.col("price").isNotNull())
+    return good.select(
+        "recv_ts", _field(1).alias("code"),
+        parse_compact_time(F.trim(_field(2))).alias("trade_time"),
+        F.trim(_field(3)).alias("market"), F.trim(_field(4)).alias("currency"),
+        integer_or_null(F.trim(_field(5))).alias("volume"),
+        "price", _field(3).alias("market_as_written"))
 
-    def field(i: int):
-        return F.try_element_at(F.col("__f"), F.lit(i))
 
-    volume = F.trim(field(5))
-    return good.select(
-        "recv_ts", field(1).alias("code"),
-        parse_compact_time(F.trim(field(2))).alias("trade_time"),
-        F.trim(field(3)).alias("market"), F.trim(field(4)).alias("currency"),
-        integer_or_null(volume).alias("volume"),
-        "price", field(3).alias("market_as_written"))
+def hourly_quality(lines: DataFrame) -> DataFrame:
+    """Lines by hour of arrival (UTC) and status, and the longest delay of usable trades.
+
+    The first status that applies counts: 'empty' (white space only), 'fields' (not six),
+    'price' (not a finite number above 0), 'time' (no valid trade time), else 'ok'.
+    """
+    traded = parse_compact_time(F.trim(_field(2)))
+    status = (F.when(F.col("line").rlike(r"^\s*\z"), "empty").when(F.size("fields") != 6, "fields")
+              .when(F.col("price").isNull(), "price").when(traded.isNull(), "time").otherwise("ok"))
+    arrived = F.col("recv_ts").cast("timestamp")
+    delay = (F.unix_micros(arrived) - F.unix_micros(traded)) / 1e6
+    return (quote_fields(lines).select(F.window(arrived, "1 hour")["start"].alias("hour_start"),
+                                       status.alias("status"), delay.alias("delay"))
+            .groupBy("hour_start", "status")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.max(F.when(F.col("status") == "ok", F.col("delay"))).alias("max_delay_s")))
 
 
 def _windowed(parsed: DataFrame, key: str, window: str, slide: str,
@@ -94,6 +114,27 @@ def start_sink(lines: DataFrame, out_dir: str, checkpoint: str,
     return writer.start()
 
 
+def start_quality_report(lines: DataFrame, out_dir: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Store the hourly quality of each micro-batch under its batch id.
+
+    Counts of several batches can be added up, so lines that arrive late change their own
+    hour, however old, and no state is kept. A replayed batch overwrites itself.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        hourly_quality(batch).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_quality_report(spark, out_dir: str) -> DataFrame:
+    """The hourly quality over all micro-batches so far."""
+    return spark.read.parquet(out_dir).groupBy("hour_start", "status").agg(
+        F.sum("n_lines").alias("n_lines"), F.max("max_delay_s").alias("max_delay_s"))
+
+
 def start_windowed_report(lines: DataFrame, report, out_dir: str, checkpoint: str,
                           watermark: str = "10 minutes", key: str = "code",
                           available_now: bool = True) -> StreamingQuery:

@@ -9,6 +9,7 @@ CASES = [
     (P.portfolio_values, P.PORTFOLIO_VALUES_SQL),
     (P.value_at_risk, P.VALUE_AT_RISK_SQL),
     (P.value_density, P.VALUE_DENSITY_SQL),
+    (P.tail_risk_contributions, P.TAIL_RISK_SQL),
     (G.graph_build, G.GRAPH_BUILD_SQL),
     (G.graph_filter_vertices, G.GRAPH_FILTER_VERTICES_SQL),
     (G.graph_triplets, G.GRAPH_TRIPLETS_SQL),
@@ -45,11 +46,30 @@ def test_join_fallback_matches_inline(spark, monkeypatch):
     inline = P.portfolio_values_of(scen, inst).collect()
     monkeypatch.setattr(P, "MAX_INSTRUMENTS", 1)
     joined = P.portfolio_values_of(scen, inst).collect()
+    assert_same_rows(P.tail_risk_contributions(spark, SMALL), duck_rows(SMALL, P.TAIL_RISK_SQL))
     a = sorted((r[0], round(r[1], 9) if r[1] is not None else None) for r in inline)
     b = sorted((r[0], round(r[1], 9) if r[1] is not None else None) for r in joined)
     assert a == b
 
 
+def test_contributions_add_up_and_ties_go_to_smaller_ids(spark, tmp_path):
+    # Scenarios 1 to 30 have the lowest value, all the same; 65 has no factors.
+    rows = [(i, [1.0, 2.0, 3.0 if i <= 30 else 9.0]) for i in range(1, 65)] + [(65, None)]
+    scen = spark.createDataFrame(rows[::-1], "scenario_id bigint, factors array<double>")
+    inst = _instruments(spark)
+    values = P.portfolio_values_of(scen, inst)
+    found, report = P.tail_contributions(scen, inst, values)
+    parts = {r.instrument_id: (r.tail_contribution, r.mean_contribution) for r in found.collect()}
+    assert parts[1] == (6.0, (30 * 6 + 34 * 12) / 64) and parts[4] == (0.0, 0.0)
+    assert (report["n"], report["k"]) == (64, 3)
+    assert report["expected_shortfall"] == pytest.approx(sum(p[0] for p in parts.values()))
+    assert values.agg({"value": "avg"}).first()[0] == pytest.approx(sum(p[1] for p in parts.values()))
+    ordered = P.lowest_rows(values.where("value is not null"), ["value", "scenario_id"], 3, 64)
+    assert sorted(r.scenario_id for r in ordered.collect()) == [1, 2, 3]
+    nothing, report = P.tail_contributions(scen.where("factors is null"), inst, values.limit(0))
+    assert nothing.isEmpty() and report == {"n": 0, "k": 1, "expected_shortfall": None}
+
+
 def test_value_at_risk_small(spark):
     vals = spark.createDataFrame([(float(v),) for v in [5, 3, 9, 1, 1, 7] * 5], "value double")
     row = P.value_at_risk_of(vals).first()
