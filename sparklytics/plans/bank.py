@@ -10,14 +10,13 @@ from __future__ import annotations
 import json
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklytics.functions.distributions import chi2_upper_tail
-from sparklytics.operators import metrics, sampling, stats, supervised
+from sparklytics.operators import isotonic, metrics, sampling, stats, supervised
 from sparklytics.session import reliable_checkpoint, work_path
-from sparklytics.sources.libsvm import dense_features, parse_libsvm, to_dense_vectors
+from sparklytics.sources.libsvm import parse_libsvm, to_sparse_vectors
 from sparklytics.sources.tables import read_table
 
 CATEGORICAL = {0: 2, 1: 2}
@@ -78,6 +77,12 @@ SELECT label, COUNT(*) AS n, COUNT(*) / SUM(COUNT(*)) OVER () AS share FROM l GR
 """
 
 
+def feature_value(index: int) -> Column:
+    """A point's value at a 0-based index, 0 where it is absent."""
+    place = F.array_position("indices", index).cast("int")
+    return F.when(place > 0, F.get("values", place - 1)).otherwise(F.lit(0.0))
+
+
 def chisq_per_feature(points: DataFrame, features: list[int]) -> DataFrame:
     """Chi-square independence of each listed feature (absent = 0) against the label.
 
@@ -86,12 +91,8 @@ def chisq_per_feature(points: DataFrame, features: list[int]) -> DataFrame:
     feature's statistic is n * sum o^2 / (r c) - n over its observed cells.
     """
     spark = points.sparkSession
-    def value(index: int):
-        place = F.array_position("indices", index).cast("int")
-        return F.when(place > 0, F.get("values", place - 1)).otherwise(F.lit(0.0))
-
     long = points.select("label", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("feature"), value(i).alias("value")) for i in features])))
+        F.struct(F.lit(i).alias("feature"), feature_value(i).alias("value")) for i in features])))
     cells = long.groupBy("feature", "value", "label").agg(F.count(F.lit(1)).alias("o"))
     rows = cells.groupBy("feature", "value").agg(F.sum("o").alias("r"))
     cols = cells.groupBy("feature", "label").agg(F.sum("o").alias("c"))
@@ -115,11 +116,7 @@ def chisq_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isotonic_fit(points: DataFrame, index: int = DURATION_INDEX) -> DataFrame:
     """Non-decreasing least-squares fit of label on one feature (absent = 0)."""
-    dense = dense_features(points).select(
-        F.col("dense")[index].alias("x"), F.col("label").alias("y"))
-    model = IsotonicRegression(isotonic=True, featuresCol="x", labelCol="y").fit(dense)
-    distinct = dense.groupBy("x").agg(F.count(F.lit(1)).alias("n"))
-    return model.transform(distinct).select("x", "n", F.col("prediction").alias("fitted"))
+    return isotonic.isotonic_fit(points.select(feature_value(index).alias("x"), "label"), "x", "label")
 
 
 def isotonic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +126,7 @@ def isotonic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def vectors(points: DataFrame, categorical: bool = True) -> DataFrame:
     size = points.select("size").first()["size"] if categorical else None
     meta = supervised.nominal_metadata(size, CATEGORICAL) if categorical and size else None
-    return to_dense_vectors(points, "features", meta)
+    return to_sparse_vectors(points, "features", meta)
 
 
 def _per_split(model, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -224,33 +221,18 @@ def binary_classifier_report(spark: SparkSession, data_dir: str, seed: int = 42,
                      metrics.f_score(F.col("precision"), F.col("recall"), 0.5).alias("f05"))
 
 
-def dense_preparation(num_features: int) -> list:
-    """Saveable feature stages: sparse columns to 0..n-1 columns, then one vector."""
-    from pyspark.ml.feature import SQLTransformer, VectorAssembler
-
-    dense = ("transform(sequence(0, size - 1), i -> "
-             "coalesce(element_at(map_from_arrays(indices, `values`), i), 0D))")
-    cols = ", ".join(f"__d[{i}] AS f{i}" for i in range(num_features))
-    sql = SQLTransformer(statement=f"SELECT *, {cols} FROM (SELECT *, {dense} AS __d FROM __THIS__)")
-    assemble = VectorAssembler(inputCols=[f"f{i}" for i in range(num_features)],
-                               outputCol="features")
-    return [sql, assemble]
-
-
 def score_saved_model(spark: SparkSession, data_dir: str, seed: int = 42,
                       model_path: str | None = None) -> DataFrame:
-    """Fit a 30-tree forest, save it with its feature preparation, reload and compare.
+    """Fit a 30-tree forest, save it, load it again and compare.
 
     Both models score the same rows in one pass, so the comparison needs no join.
     """
-    pts = bank_points(spark, data_dir)
-    size = pts.select("size").first()["size"]
+    pts = vectors(bank_points(spark, data_dir), categorical=False)
     train, _ = supervised.seeded_split(pts, 0.6, seed)
     forest = supervised.TreeOptions(num_trees=30, max_depth=8, max_bins=2, seed=seed).estimator()
     path = model_path or work_path(spark, "forest-model")
-    fitted, loaded = supervised.save_and_reload(dense_preparation(size) + [forest], train, path)
-    keep = ["line", "label", "size", "indices", "values"]
-    first = fitted.transform(pts).select(*keep, F.col("prediction").alias("__p0"))
+    fitted, loaded = supervised.save_and_reload([forest], train, path)
+    first = fitted.transform(pts).select("line", "label", "features", F.col("prediction").alias("__p0"))
     again = loaded.transform(first)
     return again.select("line", "label", "prediction",
                         (F.col("prediction") == F.col("__p0")).alias("same"))

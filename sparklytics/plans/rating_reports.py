@@ -43,14 +43,19 @@ SELECT * FROM ratings r WHERE NOT EXISTS (
 # --------------------------------------------------------------------------- current ratings
 
 def latest_ratings(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each user's latest rating of each movie; at equal times the feed, then the larger wins."""
-    def candidates(rows: DataFrame, time: Column, source: str) -> DataFrame:
+    """Each user's latest rating of each movie; at equal times the feed, then the larger wins.
+
+    ``history`` has epoch seconds ``ts``, or is an earlier result of this function.
+    """
+    def candidates(rows: DataFrame, time: Column, source: Column) -> DataFrame:
         return rows.where(F.col("rating").isNotNull()).select(
             "user_id", "movie_id", F.struct(time.cast("timestamp").alias("rated_at"),
-                                            F.lit(source).alias("source"), "rating").alias("c"))
+                                            source.alias("source"), "rating").alias("c"))
+    merged = "rated_at" in history.columns
     # 'feed' sorts after 'batch'.
-    both = candidates(history, F.timestamp_seconds("ts"), "batch").unionByName(
-        candidates(feed, F.col("ts"), "feed"))
+    both = candidates(history, F.col("rated_at") if merged else F.timestamp_seconds("ts"),
+                      F.col("source") if merged else F.lit("batch")).unionByName(
+        candidates(feed, F.col("ts"), F.lit("feed")))
     return both.groupBy("user_id", "movie_id").agg(F.max("c").alias("c")).select(
         "user_id", "movie_id", "c.rating", "c.rated_at", "c.source")
 

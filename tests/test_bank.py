@@ -1,8 +1,12 @@
 import math
+import random
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 
 from conftest import ODD, SMALL, assert_same_rows, duck_rows
+from sparklytics.operators import isotonic
+from sparklytics.operators.supervised import TreeOptions
 from sparklytics.plans import bank as B
 from sparklytics.sources.libsvm import parse_labeled_points, parse_libsvm
 
@@ -86,6 +90,27 @@ def test_isotonic_against_brute_force(spark):
         assert got[x] == pytest.approx(want[x], abs=1e-9)
 
 
+def test_isotonic_fit_in_small_ranges(spark, monkeypatch):
+    monkeypatch.setattr(isotonic, "BLOCKS_A_RANGE", 6)
+    monkeypatch.setattr(isotonic, "POINTS_A_BUCKET", 7)
+    r = random.Random(8)
+    shapes = [lambda i: -i, lambda i: i, lambda i: r.randint(0, 9), lambda i: abs(i - 60) + r.random(),
+              lambda i: 100 * (i < 3)]
+    for shape in shapes:
+        rows = [(float(i), float(shape(i))) for i in range(100) for _ in range(r.randint(1, 3))]
+        found = {row.x: row.fitted for row in isotonic.isotonic_fit(
+            spark.createDataFrame(rows + [(500.0, None)], "x double, y double"), "x", "y").collect()}
+        want = pava(*zip(*rows))
+        assert found.keys() == want.keys()
+        assert all(found[x] == pytest.approx(want[x], abs=1e-9) for x in want)
+
+
+def test_isotonic_fit_where_no_point_has_the_feature(spark):
+    lines = spark.createDataFrame([("1 1:1",), ("0 2:1",), ("0 1:1",)], "line string")
+    assert [tuple(r) for r in B.isotonic_fit(parse_libsvm(lines)).collect()] == [(0.0, 3, pytest.approx(1 / 3))]
+    assert B.isotonic_fit(parse_libsvm(lines.limit(0), 3)).isEmpty()
+
+
 def test_model_jobs(spark):
     tree = B.bank_marketing_tree(spark, SMALL)
     assert set(r["prediction"] for r in tree.collect()) <= {0.0, 1.0}
@@ -101,9 +126,22 @@ def test_model_jobs(spark):
 
 
 def test_tree_options_validation():
-    from sparklytics.operators.supervised import TreeOptions
     with pytest.raises(ValueError):
         TreeOptions(impurity="variance").validate()
     with pytest.raises(ValueError):
         TreeOptions(frac_test=1.5).validate()
     TreeOptions(algo="Regression", impurity="variance").validate()
+
+
+def test_a_tree_on_a_feature_with_a_large_index(spark):
+    lines = spark.createDataFrame([(f"{i % 2} 3:{i} 1000000:{5 * (i % 2) + 1}",) for i in range(12)], "line string")
+    points = B.vectors(parse_libsvm(lines), categorical=False)
+    vector = points.first()["features"]
+    assert isinstance(vector, SparseVector) and (vector.size, len(vector.indices)) == (1_000_000, 2)
+    tree = TreeOptions(max_depth=1).estimator().fit(points)
+    assert tree.transform(points).where("prediction = label").count() == 12
+    assert vectors_with_categories(spark).schema["features"].metadata["ml_attr"]["attrs"]["nominal"]
+
+
+def vectors_with_categories(spark):
+    return B.vectors(B.bank_points(spark, SMALL))

@@ -5,6 +5,7 @@ import pytest
 from conftest import ODD, SMALL, assert_same_rows, duck_rows
 from sparklytics.plans import orders, quotes
 from sparklytics.plans import rating_reports as R
+from sparklytics.plans.feed import feed_records
 
 
 @pytest.mark.parametrize("folder", [SMALL, ODD])
@@ -56,3 +57,9 @@ def test_daily_bars(spark):
         "timestamp_seconds(s) as recv_ts", "line")
     assert [tuple(r) for r in quotes.daily_bars(df).collect()] == [
         ("A", "C", datetime(2026, 3, 2).date(), 3, 3.0, 3.0, 1.0, 1.0, 40, 1.25)]
+
+
+def test_merging_the_same_feed_again_changes_nothing(spark, tmp_path):
+    merged = R.current_ratings(spark, ODD, str(tmp_path / "merged"))
+    again = R.latest_ratings(merged, feed_records(spark, ODD))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
