@@ -9,6 +9,7 @@ of bounded size.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain, islice
 
 
 def _blank_start(part: str) -> bool:
@@ -31,23 +32,34 @@ def joined_parts(parts: list[str]) -> list[str]:
 class ChunkCache:
     """Encodes texts through ``encode``, which turns a list of strings into packed ids."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 400_000):
         self.encode_strings = encode
         self.limit = limit
         self.after_space: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The packed ids of one text that holds no special token."""
-        parts = text.split(" ")
-        found = list(map(self.after_space.get, parts))
-        found[0] = self.encode_strings([parts[0]])[0]
-        if None in found:
-            new = list({p for p, ids in zip(parts, found) if ids is None})
-            if any(map(_blank_start, new)):
-                return b"".join(self.encode_strings(joined_parts(parts)))
-            if len(self.after_space) + len(new) > self.limit:
-                self.after_space.clear()
-            ids = dict(zip(new, self.encode_strings([" " + p for p in new])))
-            self.after_space.update(ids)
-            found = [ids[p] if x is None else x for p, x in zip(parts, found)]
-        return b"".join(found)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of texts without special tokens; all their new words take one call."""
+        cut = [text.split(" ") for text in texts]
+        starts = self.encode_strings([parts[0] for parts in cut])
+        for parts in cut:
+            del parts[0]
+        known = self.after_space
+        new = set(chain.from_iterable(cut)).difference(known)
+        blank = set(filter(_blank_start, new))
+        new = list(new - blank)
+        if new:
+            known.update(zip(new, self.encode_strings([" " + p for p in new])))
+        out = []
+        for text, start, parts in zip(texts, starts, cut):
+            if blank and not blank.isdisjoint(parts):
+                out.append(b"".join(self.encode_strings(joined_parts(text.split(" ")))))
+            else:
+                out.append(start + b"".join(map(known.__getitem__, parts)))
+        if len(known) > self.limit:
+            # Frequent words come early, so the older half stays.
+            self.after_space = dict(islice(known.items(), self.limit // 2))
+        return out

@@ -205,9 +205,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     no link is left out.
 
     A text without words is a class of its own. A row with a null id has a null
-    class. Rows that share an id are compared by their own texts.
+    class. Rows that share an id are compared by their own texts. Ids are returned as
+    64-bit integers.
     """
-    docs = docs.select(id_col, text_col)
+    docs = docs.select(F.col(id_col).cast("long").alias(id_col), text_col)
     signed = reliable_checkpoint(
         sign_documents(docs.where(F.col(id_col).isNotNull()), id_col, text_col, words, bands, rows)
         .withColumnRenamed(id_col, "id"))
@@ -303,10 +304,22 @@ def _pairs_between_classes(members: DataFrame, classes: DataFrame, parity: DataF
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          **options) -> DataFrame:
-    """Keep of each class the document with the smallest id, with all columns.
+    """Keep exactly one row of each class, that with the smallest id, with all columns.
 
-    Rows that share an id stay or go together; rows with a null id stay.
+    Rows that share an id are told apart by their texts; of repeated rows one stays.
+    Rows with a null id stay.
     """
-    classes = near_duplicate_classes(docs, id_col, text_col, **options)
-    dropped = classes.where(F.col(id_col) != F.col("class_id")).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    row = "__row"
+    keyed = docs.withColumn(row, F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col, text_col)))
+    known = keyed.where(F.col(row).isNotNull())
+    ids = known.groupBy(row).agg(F.min(id_col).alias("__id"), F.count(F.lit(1)).alias("copies"))
+    placed = reliable_checkpoint(
+        near_duplicate_classes(known, row, text_col, **options).distinct().join(ids, row))
+    first = placed.groupBy("class_id").agg(F.min(F.struct("__id", row))[row].alias(row))
+    dropped = placed.join(first, row, "left_anti").select(row)
+    kept = keyed.join(dropped, row, "left_anti")
+    repeated = reliable_checkpoint(placed.join(first, row, "left_semi").where("copies > 1").select(row))
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, row, "left_anti").unionByName(
+            kept.join(repeated, row, "left_semi").dropDuplicates([row]))
+    return kept.select(docs.columns)

@@ -11,6 +11,8 @@ item's shingles in the document.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,31 +56,32 @@ def _if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
-                           text_col: str = "text", item_col: str = "item_id",
-                           item_text_col: str = "text", words: int = SHINGLE_WORDS,
-                           min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """Pairs of a document and an item it contains, with the share of the item's shingles.
+def _short_items(texts: DataFrame, items: DataFrame, length: int) -> DataFrame:
+    """Texts in which all words of an item of exactly ``length`` words stand in a row."""
+    wanted = (_with_shingles(items, "text", length).where(F.size("__hashes") == 1)
+              .select("item_id", F.col("__hashes")[0].alias("key")))
+    return (_with_shingles(texts, "text", length)
+            .select("id", F.explode(F.array_distinct("__hashes")).alias("key"))
+            .join(_if_small(reliable_checkpoint(wanted)), "key")
+            .select("id", "item_id", F.lit(1.0).alias("containment")))
 
-    Items of fewer than ``words`` words have no shingle and are not searched;
-    null texts count as empty. Rows without an id are left out on both sides.
-    Rows that share an id are searched one by one, and the largest share counts.
-    """
+
+def _contained_items(texts: DataFrame, named: DataFrame, words: int, min_containment: float
+                     ) -> DataFrame | None:
+    """Texts with the wanted share of an item's shingles; None if no item has any."""
     items = reliable_checkpoint(
-        _with_shingles(benchmark.where(F.col(item_col).isNotNull())
-                       .select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")),
-                       "text", words)
+        _with_shingles(named, "text", words)
         .select("item_id", F.col("__hashes").alias("run"),
                 F.array_distinct("__hashes").alias("item_shingles"))
         .where(F.size("run") > 0))
-    texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     largest = items.agg(F.max(F.size("run"))).first()[0] or 0
     bounds = [*PARTITIONS, max(largest, PARTITIONS[-1]) + 1]
     in_partition = [F.size("run").between(a, b - 1) for a, b in zip(bounds, bounds[1:])]
     used = items.agg(*[F.count_if(p).alias(str(i)) for i, p in enumerate(in_partition)]).first()
     windows = {i: common_run(a, b, min_containment, words)
                for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if used[str(i)]}
+    if not windows:
+        return None
 
     def signatures(shingles: str, present: list) -> Column:
         """One entry for each partition: its number and the minima of its windows."""
@@ -90,8 +93,6 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
         return (rows.select(id_name, F.inline(signature))
                 .select(id_name, "part", F.explode("keys").alias("key")))
 
-    if not windows:
-        return _pairs_schema(docs, benchmark, id_col, item_col)
     item_keys = _if_small(reliable_checkpoint(
         keys_of(items, "item_id", signatures("run", [(i, in_partition[i]) for i in windows]))))
     hashed = _with_shingles(texts, "text", words).select("id", "__hashes")
@@ -103,7 +104,32 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
     return (_with_shingles(suspects, "text", words)
             .join(_if_small(items.select("item_id", "item_shingles")), "item_id")
             .select("id", "item_id", share.alias("containment"))
-            .where(F.col("containment") >= min_containment)
+            .where(F.col("containment") >= min_containment))
+
+
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
+                           text_col: str = "text", item_col: str = "item_id",
+                           item_text_col: str = "text", words: int = SHINGLE_WORDS,
+                           min_containment: float = MIN_CONTAINMENT) -> DataFrame:
+    """Pairs of a document and an item it contains, with the share of the item's shingles.
+
+    An item of fewer than ``words`` words is one shingle, which must occur as it is; items
+    without words are not searched. Null texts count as empty. Rows without an id are left
+    out on both sides. Rows that share an id are searched one by one, and the largest share
+    counts.
+    """
+    items = benchmark.where(F.col(item_col).isNotNull()).select(
+        F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text"))
+    texts = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    n_words = F.size(words_of(F.coalesce("text", F.lit(""))))
+    short = items.select(n_words.alias("n")).where(F.col("n").between(1, words - 1)).distinct()
+    found = [_short_items(texts, items, row["n"]) for row in short.collect()]
+    longer = _contained_items(texts, items, words, min_containment)
+    found += [longer] if longer is not None else []
+    if not found:
+        return _pairs_schema(docs, benchmark, id_col, item_col)
+    return (reduce(DataFrame.union, found)
             .groupBy(F.col("id").alias(id_col), F.col("item_id").alias(item_col))
             .agg(F.max("containment").alias("containment")))
 

@@ -308,7 +308,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words and the end; ``n_known`` those that occur in training;
     ``train_tokens`` all training tokens. ``base_score`` sums smoothed unigram
     log-probabilities and ``score`` those of the model. Null texts count as
-    empty; rows with equal id and text appear once; a null id is held out.
+    empty; a null id is held out.
     """
     docs = docs.select(id_col, text_col)
     training = docs.where(~held_out(F.col(id_col)))
@@ -358,7 +358,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                           "base", "model")
     summed = (whole.unionByName(rare).groupBy(id_col, "__text_key")
               .agg(*[F.sum(c).alias(c) for c in ("copies", "n_tokens", "n_known", "base", "model")]))
-    return summed.select(
+    each = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
+    return summed.select("*", each.alias("__copy")).select(
         id_col, held_out(F.col(id_col)).alias("held_out"),
         (F.col("n_tokens") / F.col("copies")).cast("long").alias("n_tokens"),
         (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"),

@@ -31,6 +31,8 @@ LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 # Runs with a digit. In ordinary text, shorter ones are mostly identifiers with as few
 # characters per token as random strings have.
 RUN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}={0,2}")
+# Without digits only long runs differ from words. Names joined from words have long tokens.
+LETTERS = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]{20,}(?![A-Za-z0-9])")
 SHORTEST_SEGMENT = 12
 SHORTEST_JOINED = 16
 SEGMENT = re.compile(r"[A-Za-z0-9]+=*")
@@ -94,9 +96,14 @@ def random_parts(run: str, tokenizer, max_ratio: float) -> Iterator[tuple[int, i
 
 
 def random_runs(text: str, tokenizer, max_ratio: float) -> Iterator[tuple[int, int]]:
-    for match in RUN.finditer(text):
-        for start, end in random_parts(match[0], tokenizer, max_ratio):
-            yield match.start() + start, match.start() + end
+    found = [(match.start() + start, match.start() + end) for match in RUN.finditer(text)
+             for start, end in random_parts(match[0], tokenizer, max_ratio)]
+    yield from found
+    for match in LETTERS.finditer(text):
+        start, end = match.span()
+        if (end - start < max_ratio * len(tokenizer.encode_ordinary(match[0]))
+                and not any(a < end and start < b for a, b in found)):
+            yield start, end
 
 
 def find_secrets(text: str, tokenizer, max_ratio: float = MAX_CHARS_PER_TOKEN

@@ -33,7 +33,7 @@ SPACE = "Ġ"  # how byte-level vocabularies write a space
 
 @lru_cache(maxsize=2)
 def _encoder(path: str):
-    """A function from a text to its ids (unsigned 32 bits), and the vocabulary's size."""
+    """A function from texts to their ids (unsigned 32 bits), and the vocabulary's size."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -50,15 +50,20 @@ def _encoder(path: str):
         together = text.count(" ") == len(strings) and all(s[:1] == " " for s in strings)
         ids = [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(
             [text] if together else strings, add_special_tokens=False)]
-        if together:  # one call for many words; each begins with the token that holds its space
-            ids = np.split(ids[0], np.flatnonzero(after_space[ids[0]])[1:])
-        return [x.tobytes() for x in ids]
+        if not together:
+            return [x.tobytes() for x in ids]
+        # One call for many words; each begins with the token that holds its space.
+        packed, starts = ids[0].tobytes(), np.flatnonzero(after_space[ids[0]]) * 4
+        edges = [*starts.tolist(), len(packed)]
+        return [packed[a:b] for a, b in zip(edges, edges[1:])]
 
     words = ChunkCache(pack)
 
-    def encode(text: str) -> np.ndarray:
-        whole = any(s in text for s in special)
-        return np.frombuffer(pack([text])[0] if whole else words.encode(text), "<u4")
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        whole = [any(s in text for s in special) for text in texts]
+        packed = iter(words.encode_all([t for t, w in zip(texts, whole) if not w]))
+        return [np.frombuffer(pack([t])[0] if w else next(packed), "<u4")
+                for t, w in zip(texts, whole)]
     return encode, tokenizer.get_vocab_size()
 
 
@@ -152,8 +157,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                     sink = files.open_output_stream(draft)
                     writer = SequenceWriter(sink, id_type, length, per_batch)
                 first, counts = [], []
-                for text in part.column(1).to_pylist():
-                    ids = np.append(encode(text), np.uint32(end_id))
+                for ids in encode(part.column(1).to_pylist()):
+                    ids = np.append(ids, np.uint32(end_id))
                     first.append(writer.add(ids))
                     counts.append(len(ids))
                 yield pa.RecordBatch.from_arrays(

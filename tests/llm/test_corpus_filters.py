@@ -118,6 +118,16 @@ def test_near_duplicate_classes(spark, texts):
     assert dart_minhash.near_duplicate_classes(df.limit(0)).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    r = random.Random(9)
+    a, b = prose(r, 40), prose(r, 40)
+    rows = [(5, a), (7, a), (5, b), (3, b), (3, b), (9, "x y"), (9, "x y"), (8, None), (None, a), (None, a)]
+    for kind in ("int", "long"):
+        df = spark.createDataFrame(rows, f"doc_id {kind}, text string")
+        kept = sorted(map(tuple, dart_minhash.drop_near_duplicates(df).collect()), key=repr)
+        assert kept == sorted([(5, a), (3, b), (9, "x y"), (8, None), (None, a), (None, a)], key=repr)
+
+
 def test_loose_copies_of_one_text(spark):
     r = random.Random(5)
     base = prose(r, 120)
@@ -142,16 +152,21 @@ def test_components_of_chains_and_stars(spark):
 
 def test_benchmark_items_in_documents(spark):
     r = random.Random(6)
-    items = [prose(r, n) for n in (5, 6, 8, 12, 20, 40, 44, 45, 90, 200)] + ["too short", None]
+    items = [prose(r, n) for n in (5, 6, 8, 12, 20, 40, 44, 45, 90, 200)]
+    short = {10: "just four words here", 11: "one"}
     docs = []
     for i, item in enumerate(items[:10]):
         docs += [f"{prose(r, 300)} {item} {prose(r, 50)}", item, prose(r, 60)]
         docs += [f"{prose(r, 20)} {changed(r, item, k)} {prose(r, 20)}" for k in (1, 2, 4)]
-    docs += ["", None, "too short"]
-    want = {(d, i) for d, text in enumerate(docs) for i, item in enumerate(items[:10])
+    docs += ["", None, "too short", f"{prose(r, 9)} just four words here {prose(r, 9)}", "just four\nwords here",
+             "just four or words here", "one", "two one two"]
+    want = {(d, i) for d, text in enumerate(docs) for i, item in enumerate(items)
             if len(shingle_set(item) & shingle_set(text or "")) >= 0.8 * len(shingle_set(item))}
+    want |= {(d, i) for d, text in enumerate(docs) for i, item in short.items()
+             if f" {item} " in f" {' '.join((text or '').split())} "}
     df = spark.createDataFrame([*enumerate(docs), (0, docs[0]), (None, docs[0])], "doc_id long, text string")
-    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), *short.items(), (12, ""), (13, None)],
+                                      "item_id long, text string")
     got = decontamination.contaminated_documents(df, benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in got) == sorted(want)
     clean = {r.doc_id for r in decontamination.drop_contaminated(df, benchmark).collect()}
@@ -185,7 +200,7 @@ def test_scores(spark, monkeypatch):
     learned = [t for i, t in rows if i is not None and zlib.crc32(str(i).encode()) % 10]
     counts = Counter(w for t in learned for w in [*(t or "").lower().split(), None])
     total, distinct = sum(counts.values()), len(counts)
-    assert len(got) == 302
+    assert len(got) == 303
     for row in got:
         words = [*(dict(rows)[row.doc_id] or "").lower().split(), None]
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in words)
