@@ -12,11 +12,14 @@ def all_joins(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The inner, left, right and full join of both tables, told apart by ``join_type``.
 
     One full join holds the rows of all four: matched rows belong to each,
-    unmatched ones to the full join and that of their side.
+    unmatched ones to the full join and that of their side. Orders without a customer
+    match nothing, so they stay out of the join.
     """
     left = orders.select("o_orderkey", "o_custkey", "o_totalprice", F.lit(True).alias("__order"))
     right = customers.select("c_custkey", "c_name", F.lit(True).alias("__customer"))
-    joined = left.join(right, F.col("o_custkey") == F.col("c_custkey"), "full")
+    known = F.col("o_custkey").isNotNull()
+    joined = left.where(known).join(right, F.col("o_custkey") == F.col("c_custkey"), "full") \
+        .unionByName(left.where(~known), allowMissingColumns=True)
     kinds = (F.when(F.col("__order").isNull(), F.array(F.lit("right"), F.lit("full")))
              .when(F.col("__customer").isNull(), F.array(F.lit("left"), F.lit("full")))
              .otherwise(F.array(*map(F.lit, ("inner", "left", "right", "full")))))

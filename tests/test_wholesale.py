@@ -82,6 +82,19 @@ def test_stratified_exact_counts(spark):
     assert counts == {1.0: 1, 2.0: 2, 3.0: 1}
 
 
+def test_stratified_sample_keeps_each_share(spark):
+    rows = W.wholesale_rows(spark, SMALL)
+    many = rows.crossJoin(spark.range(40)).drop("id")
+    got = sampling.stratified_sample(many, "region", {1.0: 0.1, 2.0: 0.6}, 5)
+    size = {r["region"]: r["count"] for r in many.groupBy("region").count().collect()}
+    kept = {r["region"]: r["count"] for r in got.groupBy("region").count().collect()}
+    assert set(kept) == {1.0, 2.0} and got.columns == rows.columns
+    for region, share in {1.0: 0.1, 2.0: 0.6}.items():
+        n = size[region]
+        assert abs(kept[region] - share * n) <= 5 * (n * share * (1 - share)) ** 0.5
+    assert got.exceptAll(many).isEmpty()
+
+
 def test_stratified_exact_on_table(spark):
     got = W.stratified_sample_exact(spark, SMALL)
     rows = W.wholesale_rows(spark, SMALL)
