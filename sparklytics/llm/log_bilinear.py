@@ -1,14 +1,18 @@
 """Language-model scores from a log-bilinear neural model.
 
 The model predicts a word's vector as a weighted sum of the vectors of the
-words before it and scores each candidate by a dot product. Tasks train copies
-on their own documents by noise-contrastive estimation, and Spark averages the
-copies after each round. The vocabulary grows with the corpus: every word seen
-``LEAST_COUNT`` times has vectors of its own. The model first predicts the class
-of a word and then the word within its class, so that the work for a token grows
-with the square root of the vocabulary. Words too rare to learn from share one
-outcome, which is divided among them by their counts. That makes the
-log-probability of every text exact and normalised.
+words before it and scores each candidate by a dot product. It has two parts.
+
+The first predicts frequent words and groups of the others. Its size grows with
+the square root of the vocabulary. Tasks train copies of it on their own
+documents by noise-contrastive estimation, and Spark averages the copies after
+each round.
+
+The second predicts a word within its group. Spark brings the tokens of each
+group together, and one task learns and applies the vectors of the group's
+words. So every word of the corpus has a vector of its own, while no task and
+not the Spark driver ever holds all of them. The log-probability of a text is
+exact and normalised.
 """
 
 from __future__ import annotations
@@ -18,15 +22,21 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sparklytics.llm.shingles import word_hashes
-from sparklytics.llm.text_map import ROWS_AT_ONCE, map_text_lists
+from sparklytics.llm.text_map import ROWS_AT_ONCE
 from sparklytics.session import reliable_checkpoint
 
 END = np.uint64(1)
-LEAST_COUNT = 5
+# A word with at least this share of all tokens is an outcome of the first part, so
+# that there are at most 250,000 of them and no group is much larger than the others.
+FREQUENT_SHARE = 1 / 250_000
+GROUPS_PER_ROOT = 4  # groups for each unit of the square root of the vocabulary
 DIMENSIONS = 16
 CONTEXT = 2
 ROUNDS = 2
@@ -39,6 +49,12 @@ COUNTED_AT_ONCE = 2_000_000
 BLOCK_ROWS = 10_000
 # A changed row of the model as tasks send it.
 CHANGE = np.dtype([("row", "i4"), ("amount", "f4"), ("change", "f2", (DIMENSIONS + 1,))])
+GROUP_BATCH = 256
+GROUP_NOISE = 32
+GROUP_RATE = 0.1
+TOKENS_AT_ONCE = 1_000_000
+# A token of a group: its document, word and context, and whether it is only scored.
+GROUPED = np.dtype([("row", "i8"), ("key", "u8"), ("context", "i4", (CONTEXT,)), ("held", "?")])
 SMOOTHING = 0.1
 
 
@@ -79,17 +95,17 @@ def count_tokens(docs: DataFrame, text_col: str) -> DataFrame:
 
 @dataclass
 class Model:
-    """Outcomes by falling share, cut into classes; one of them stands for all rare words."""
+    """Frequent words and groups of other words, by falling share and cut into classes."""
 
-    keys: np.ndarray     # sorted keys of the words that are outcomes
-    places: np.ndarray   # outcome of each key, then that of all other words
+    keys: np.ndarray     # sorted keys of the frequent words
+    places: np.ndarray   # outcome of each key, then that of each group
     starts: np.ndarray   # first outcome of each class, then the number of outcomes
     shares: np.ndarray   # share of each class
     weights: np.ndarray  # rows of the four tables below, each a vector and a bias
 
     @classmethod
     def start(cls, keys: np.ndarray, unigram: np.ndarray) -> Model:
-        """A model that predicts ``unigram``: the shares of ``keys``, then that of other words."""
+        """A model that predicts ``unigram``: the shares of ``keys``, then those of the groups."""
         order, size = np.argsort(-unigram, kind="stable"), len(unigram)
         places = np.empty(size, "i8")
         places[order] = np.arange(size)
@@ -123,11 +139,16 @@ class Model:
     def mixing(self) -> np.ndarray:
         return self.weights[-CONTEXT:]
 
-    def outcomes(self, tokens: np.ndarray) -> np.ndarray:
+    def entries(self, tokens: np.ndarray) -> np.ndarray:
+        """The place of each token among ``keys``, or behind them that of its group."""
+        groups = len(self.keys) + tokens.view("i8") % (len(self.places) - len(self.keys))
         if not len(self.keys):
-            return np.zeros(len(tokens), "i8")
+            return groups
         place = np.minimum(np.searchsorted(self.keys, tokens), len(self.keys) - 1)
-        return self.places[np.where(self.keys[place] == tokens, place, len(self.keys))]
+        return np.where(self.keys[place] == tokens, place, groups)
+
+    def outcomes(self, tokens: np.ndarray) -> np.ndarray:
+        return self.places[self.entries(tokens)]
 
     def contexts(self, outcomes: np.ndarray) -> np.ndarray:
         """The outcomes before each token; before the text stands its end sign."""
@@ -188,6 +209,27 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _contrast(table: np.ndarray, expected: np.ndarray, noise: np.ndarray, predicted: np.ndarray,
+              own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tell the rows ``own`` of ``table`` from the shared ``noise``.
+
+    Returns the gradients of the predictions and of the table. ``expected`` is the
+    logarithm of how often each row is among the noise.
+    """
+    pull = _sigmoid((predicted * table[own]).sum(axis=1) - expected[own]) - 1
+    push = _sigmoid(predicted @ table[noise].T - expected[noise])
+    back = pull[:, None] * table[own] + push @ table[noise]
+    gradient = np.zeros_like(table)
+    for rows, values in (_sums(own, pull[:, None] * predicted), _sums(noise, push.T @ predicted)):
+        gradient[rows] += values
+    return back, gradient / len(own)
+
+
+def _draw(random: np.random.Generator, cumulative: np.ndarray, size: int) -> np.ndarray:
+    drawn = np.searchsorted(cumulative, random.random(size) * cumulative[-1])
+    return np.minimum(drawn, len(cumulative) - 1)
+
+
 class Trainer:
     """Noise-contrastive estimation of classes and of words within their class.
 
@@ -206,23 +248,11 @@ class Trainer:
         self.model.weights[rows] -= (LEARNING_RATE * gradient
                                      / np.sqrt(self.steps[rows])[:, None])
 
-    def _class_gradients(self, predicted: np.ndarray, own: np.ndarray
-                         ) -> tuple[np.ndarray, np.ndarray]:
-        classes = self.model.classes
-        noise = np.searchsorted(self.cumulative, self.random.random(NOISE) * self.cumulative[-1])
-        noise = np.minimum(noise, len(classes) - 1)
-        pull = _sigmoid((predicted * classes[own]).sum(axis=1) - self.expected[own]) - 1
-        push = _sigmoid(predicted @ classes[noise].T - self.expected[noise])
-        back = pull[:, None] * classes[own] + push @ classes[noise]
-        gradient = np.zeros_like(classes)
-        for rows, values in (_sums(own, pull[:, None] * predicted), _sums(noise, push.T @ predicted)):
-            gradient[rows] += values
-        return back, gradient / len(own)
-
     def step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         m, size = self.model, self.model.starts[-1]
         predicted, own = m.predicted(contexts), m.classes_of(targets)
-        back, classes = self._class_gradients(predicted, own)
+        back, classes = _contrast(m.classes, self.expected,
+                                  _draw(self.random, self.cumulative, NOISE), predicted, own)
 
         first, width = m.starts[own], np.diff(m.starts)[own]
         several = np.flatnonzero(width > 1)
@@ -301,6 +331,49 @@ def train_round(docs: DataFrame, text_col: str, model: Model) -> Model:
     return replace(model, weights=weights)
 
 
+def _batch(schema: pa.Schema, size: int, **columns) -> pa.RecordBatch:
+    """A batch with the given columns; all others are null."""
+    return pa.RecordBatch.from_arrays(
+        [columns[f.name].cast(f.type) if isinstance(columns.get(f.name), pa.Array)
+         else pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type)
+         for f in schema], schema=schema)
+
+
+def _score_group(model: Model, tokens: np.ndarray, total: int, distinct: int
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Learn the words of one group, then score all of its tokens.
+
+    Returns how often each token's word occurs in training, its log10 share, and
+    the log10 probability of the word within the group. Words that do not occur in
+    training share one outcome.
+    """
+    learned = np.flatnonzero(~tokens["held"])
+    keys, counts = np.unique(tokens["key"][learned], return_counts=True)
+    own = np.searchsorted(keys, tokens["key"])
+    if len(keys):
+        own[keys[np.minimum(own, len(keys) - 1)] != tokens["key"]] = len(keys)
+    counts = np.append(counts, 0)
+    shares = (counts + SMOOTHING) / (counts + SMOOTHING).sum()
+    table = np.zeros((len(counts), DIMENSIONS + 1), "f4")
+    table[:, -1] = np.log(shares)
+    steps, expected = np.full(len(table), FIRST_STEP, "f4"), np.log(GROUP_NOISE * shares).astype("f4")
+    random, cumulative = np.random.default_rng(len(tokens)), np.cumsum(shares)
+    learned = random.permutation(learned)
+    for at in range(0, len(learned), GROUP_BATCH):
+        part = learned[at:at + GROUP_BATCH]
+        noise = _draw(random, cumulative, GROUP_NOISE)
+        _, gradient = _contrast(table, expected, noise, model.predicted(tokens["context"][part].T),
+                                own[part])
+        steps += (gradient ** 2).mean(axis=1)
+        table -= GROUP_RATE * gradient / np.sqrt(steps)[:, None]
+    logs = np.empty(len(tokens))
+    for at in range(0, len(tokens), BATCH):
+        part = slice(at, at + BATCH)
+        logs[part] = _log_softmax(model.predicted(tokens["context"][part].T) @ table.T, own[part])
+    base = np.log10((counts + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
+    return counts[own], base[own], logs / np.log(10)
+
+
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Unigram and neural log10 probabilities of every text.
 
@@ -308,59 +381,127 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words and the end; ``n_known`` those that occur in training;
     ``train_tokens`` all training tokens. ``base_score`` sums smoothed unigram
     log-probabilities and ``score`` those of the model. Null texts count as
-    empty; a null id is held out.
+    empty; a null id is held out. Repeated rows each have a result.
     """
-    docs = docs.select(id_col, text_col)
+    docs = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("__text"))
     training = docs.where(~held_out(F.col(id_col)))
-    counts = reliable_checkpoint(count_tokens(training, text_col))
+    counts = reliable_checkpoint(count_tokens(training, "__text"))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     log_all = float(np.log10(total + SMOOTHING * (distinct + 1)))
-    # The words of the model; all others are looked up through a join below.
-    often = counts.where(F.col("n") >= LEAST_COUNT).toArrow()
-    known, n = often.column("key").to_numpy().view("u8"), often.column("n").to_numpy()
-    order = np.argsort(known)
-    known, known_log = known[order], np.log10(n[order] + SMOOTHING) - log_all
-    shares = 10 ** known_log
-    rest = max(1 - shares.sum(), 1e-12)
-    model = Model.start(known, np.append(shares, rest))
+
+    frequent = F.col("n") >= FREQUENT_SHARE * total
+    often = counts.where(frequent).toArrow()  # at most 1 / FREQUENT_SHARE rows
+    keys, n = often.column("key").to_numpy().view("u8"), often.column("n").to_numpy()
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    groups = 1 + int(GROUPS_PER_ROOT * distinct ** 0.5)
+    sizes = (counts.where(~frequent).groupBy(F.pmod("key", F.lit(groups)).alias("group"))
+             .agg(F.sum(F.col("n") + SMOOTHING).alias("n")).toArrow())
+    mass = np.full(groups, SMOOTHING)
+    mass[sizes.column("group").to_numpy()] += sizes.column("n").to_numpy()
+    unigram = np.concatenate([n + SMOOTHING, mass])
+    model = Model.start(keys, unigram / unigram.sum())
     for k in range(ROUNDS):
         turn = F.pmod(F.xxhash64(id_col), F.lit(ROUNDS)) == k
-        model = train_round(training.where(turn), text_col, model)
-
-    def make():
-        def score(texts: list[str]) -> list[tuple]:
-            tokens = [token_keys(text) for text in texts]
-            outcomes = [model.outcomes(t) for t in tokens]
-            modelled = model.log_probabilities(
-                np.concatenate(outcomes),
-                np.concatenate([model.contexts(o) for o in outcomes], axis=1)) / np.log(10)
-            rows, at = [], 0
-            for keys in tokens:
-                place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-                is_known = known[place] == keys if len(known) else np.zeros(len(keys), bool)
-                total = modelled[at:at + len(keys)].sum() - (~is_known).sum() * np.log10(rest)
-                at += len(keys)
-                rows.append((len(keys), int(is_known.sum()), float(known_log[place[is_known]].sum()),
-                             float(total), keys[~is_known].view("i8")))
-            return rows
-        return score
-
-    scored = reliable_checkpoint(map_text_lists(
-        docs.withColumn("__text_key", F.xxhash64(text_col)), text_col, [id_col, "__text_key"], make,
-        "n_tokens long, n_known long, base double, model double, rare array<long>"))
-    rare = (scored.select(id_col, "__text_key", F.explode("rare").alias("key"))
-            .join(counts, "key", "left")
-            .select(id_col, "__text_key", F.lit(0).alias("copies"), F.lit(0).alias("n_tokens"),
-                    F.when(F.col("n") > 0, 1).otherwise(0).alias("n_known"),
-                    (F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING) - log_all).alias("base"))
-            .withColumn("model", F.col("base")))
-    whole = scored.select(id_col, "__text_key", F.lit(1).alias("copies"), "n_tokens", "n_known",
-                          "base", "model")
-    summed = (whole.unionByName(rare).groupBy(id_col, "__text_key")
-              .agg(*[F.sum(c).alias(c) for c in ("copies", "n_tokens", "n_known", "base", "model")]))
+        model = train_round(training.where(turn), "__text", model)
+
+    known_log = np.append(np.log10(n + SMOOTHING) - log_all, 0)
+    sums = "row long, copies long, n_tokens long, n_known long, base double, model double"
+    id_type = docs.schema[0].dataType
+    partial = T.StructType([T.StructField("id", id_type), *T.StructType.fromDDL(sums)])
+    mixed = T.StructType([*partial, *T.StructType.fromDDL("group long, tokens binary")])
+    partial_arrow, mixed_arrow = to_arrow_schema(partial), to_arrow_schema(mixed)
+
+    def pack(tokens: list[np.ndarray]) -> pa.RecordBatch:
+        tokens = np.concatenate(tokens)
+        own = tokens["key"].view("i8") % groups
+        order = np.argsort(own, kind="stable")
+        tokens, own = tokens[order], own[order]
+        edges = np.flatnonzero(np.diff(own, prepend=-1, append=-1))
+        parts = [tokens[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
+        return _batch(mixed_arrow, len(parts), group=own[edges[:-1]], tokens=parts)
+
+    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each document, and the tokens that their groups will score."""
+        held, size = [], 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                texts = [token_keys(text.as_py()) for text in part.column(1)]
+                tokens, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
+                entries = model.entries(tokens)
+                outcomes, starts = model.places[entries], np.cumsum(lengths) - lengths
+                contexts = np.concatenate([model.contexts(outcomes[a:a + b])
+                                           for a, b in zip(starts, lengths)], axis=1)
+                logs = model.log_probabilities(outcomes, contexts) / np.log(10)
+                grouped, rows = entries >= len(keys), part.column(2).to_numpy()
+                yield _batch(
+                    mixed_arrow, len(rows), id=part.column(0), row=rows,
+                    copies=np.ones(len(rows), "i8"), n_tokens=lengths,
+                    n_known=np.add.reduceat(~grouped, starts, dtype="i8"),
+                    base=np.add.reduceat(known_log[np.minimum(entries, len(keys))], starts),
+                    model=np.add.reduceat(logs, starts),
+                    group=-1 - rows % groups)  # documents are spread beside the groups
+                found = np.empty(grouped.sum(), GROUPED)
+                found["row"] = np.repeat(rows, lengths)[grouped]
+                found["key"], found["context"] = tokens[grouped], contexts[:, grouped].T
+                found["held"] = np.repeat(part.column(3).to_numpy(zero_copy_only=False),
+                                          lengths)[grouped]
+                held.append(found)
+                size += len(found)
+                if size >= TOKENS_AT_ONCE:
+                    yield pack(held)
+                    held, size = [], 0
+        if size:
+            yield pack(held)
+
+    def add_up(scored: list[tuple]) -> pa.RecordBatch:
+        rows, known, base, logs = (np.concatenate(values) for values in zip(*scored))
+        rows, added = _sums(rows, np.stack([known, base, logs], axis=1))
+        nothing = np.zeros(len(rows), "i8")
+        return _batch(partial_arrow, len(rows), row=rows, copies=nothing, n_tokens=nothing,
+                      n_known=added[:, 0].astype("i8"), base=added[:, 1], model=added[:, 2])
+
+    def score_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pass the rows of documents on, and score the tokens of one group after the other."""
+        group, parts, scored, size = None, [], [], 0
+
+        def finish() -> None:
+            tokens = np.frombuffer(b"".join(parts), GROUPED)
+            known, base, logs = _score_group(model, tokens, total, distinct)
+            scored.append((tokens["row"], known > 0, base, logs))
+
+        for batch in batches:
+            whole = batch.filter(pc.less(batch.column("group"), 0))
+            if whole.num_rows:
+                yield whole.select(partial_arrow.names)
+            rest = batch.filter(pc.greater_equal(batch.column("group"), 0))
+            for own, tokens in zip(rest.column("group").to_pylist(), rest.column("tokens")):
+                if parts and own != group:
+                    finish()
+                    size, parts = size + len(scored[-1][0]), []
+                    if size >= TOKENS_AT_ONCE:
+                        yield add_up(scored)
+                        scored, size = [], 0
+                group = own
+                parts.append(tokens.as_py())
+        if parts:
+            finish()
+        if scored:
+            yield add_up(scored)
+
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism,
+                int(mass.sum()) // TOKENS_AT_ONCE + 1)
+    summed = (docs.withColumn("row", F.xxhash64(id_col, "__text"))
+              .withColumn("held", held_out(F.col(id_col)))
+              .mapInArrow(score_frequent, mixed)
+              .repartition(tasks, "group").sortWithinPartitions("group")
+              .mapInArrow(score_groups, partial)
+              .groupBy("row").agg(F.max("id").alias("id"), *[
+                  F.sum(c).alias(c) for c in ("copies", "n_tokens", "n_known", "base", "model")]))
     each = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
     return summed.select("*", each.alias("__copy")).select(
-        id_col, held_out(F.col(id_col)).alias("held_out"),
+        F.col("id").alias(id_col), held_out(F.col("id")).alias("held_out"),
         (F.col("n_tokens") / F.col("copies")).cast("long").alias("n_tokens"),
         (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

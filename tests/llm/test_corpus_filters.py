@@ -191,7 +191,8 @@ def test_preference_pairs(spark):
 
 
 def test_scores(spark, monkeypatch):
-    monkeypatch.setattr(log_bilinear, "LEAST_COUNT", 270)  # about half of the words
+    monkeypatch.setattr(log_bilinear, "FREQUENT_SHARE", 270 / 16_000)  # about half of the words
+    monkeypatch.setattr(log_bilinear, "TOKENS_AT_ONCE", 1000)
     r = random.Random(7)
     # Every second word follows from the one before it.
     texts = [" ".join(f"W{k} w{(k * 7) % 30}" for k in r.choices(range(30), k=60)) for _ in range(300)]
@@ -207,6 +208,29 @@ def test_scores(spark, monkeypatch):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (
             len(words), sum(w in counts for w in words), total)
         assert row.base_score == pytest.approx(base)
+    unseen = [r for r in got if r.held_out and r.doc_id is not None]
+    assert sum(r.score for r in unseen) > 0.95 * sum(r.base_score for r in unseen)
+    assert len({r.score for r in got if r.doc_id == 300}) == 1
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert log_bilinear.score_documents(empty).count() == 0
+
+
+def test_words_of_a_group_are_normalised_and_learned():
+    r = np.random.default_rng(3)
+    model = log_bilinear.Model.start(np.arange(4, dtype="u8"), np.full(5, 0.2))
+    model.inputs[:, :-1] *= 5
+    # Context 0 is followed by word 10 and context 1 by word 11; word 12 comes after either.
+    first = r.integers(0, 2, 3000)
+    tokens = np.zeros(3008, log_bilinear.GROUPED)
+    tokens["context"][:3000, 0], tokens["context"][:, 1] = first, 3
+    tokens["key"][:3000] = np.where(r.random(3000) < 0.2, 12, 10 + first)
+    tokens["key"][3000:], tokens["held"][3000:] = [10, 11, 12, 99] * 2, True
+    tokens["context"][3004:, 0] = 1
+    counts, base, logs = log_bilinear._score_group(model, tokens, 5000, 7)
+    for context in (slice(3000, 3004), slice(3004, 3008)):
+        assert (10 ** logs[context]).sum() == pytest.approx(1, abs=1e-4)
+    assert 10 ** logs[3000] > 0.6 > 0.2 > 10 ** logs[3001] and 10 ** logs[3005] > 0.6
+    assert counts[3003] == 0 and base[3003] == pytest.approx(math.log10(0.1 / 5000.8))
 
 
 def test_model_is_normalised():
