@@ -41,8 +41,9 @@ DIMENSIONS = 16
 CONTEXT = 2
 ROUNDS = 2
 BATCH = 2048
+TRAINED_AT_ONCE = 16_384
 NOISE = 64
-NOISE_IN_CLASS = 4
+NOISE_WORDS = 16
 LEARNING_RATE = 0.1
 FIRST_STEP = 0.01
 COUNTED_AT_ONCE = 2_000_000
@@ -50,7 +51,6 @@ BLOCK_ROWS = 10_000
 # A changed row of the model as tasks send it.
 CHANGE = np.dtype([("row", "i4"), ("amount", "f4"), ("change", "f2", (DIMENSIONS + 1,))])
 GROUP_BATCH = 256
-GROUP_NOISE = 32
 GROUP_RATE = 0.1
 TOKENS_AT_ONCE = 1_000_000
 # A token of a group: its document, word and context, and whether it is only scored.
@@ -160,7 +160,7 @@ class Model:
 
     def predicted(self, contexts: np.ndarray) -> np.ndarray:
         """The predicted vectors, with a one for the bias."""
-        vectors = sum(self.inputs[c] * m for c, m in zip(contexts, self.mixing))
+        vectors = sum(self.inputs.take(c, axis=0) * m for c, m in zip(contexts, self.mixing))
         vectors[:, -1] = 1
         return vectors
 
@@ -192,89 +192,110 @@ class Model:
 
 def _log_softmax(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
     """The log-probability of the entry ``own`` of each row; overwrites ``scores``."""
-    scores -= scores.max(axis=1, keepdims=True)
+    if np.abs(scores).max(initial=0) > 60:  # else no exponential leaves the range of 32 bits
+        scores -= scores.max(axis=1, keepdims=True)
     chosen = scores[np.arange(len(scores)), own]
-    return chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
+    return chosen - np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], scores.dtype))
 
 
 def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different ``rows`` and the sum of the values of each."""
     order = np.argsort(rows)
     rows = rows[order]
-    starts = np.flatnonzero(np.diff(rows, prepend=-1))
-    return rows[starts], np.add.reduceat(values[order], starts, axis=0)
+    starts = np.flatnonzero(np.diff(rows, prepend=rows[:1] - 1))
+    return rows[starts], np.add.reduceat(values.take(order, axis=0), starts, axis=0)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    """Overwrites ``x``."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
 
 
-def _contrast(table: np.ndarray, expected: np.ndarray, noise: np.ndarray, predicted: np.ndarray,
-              own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tell the rows ``own`` of ``table`` from the shared ``noise``.
+def _pull(table: np.ndarray, own: np.ndarray, expected: np.ndarray, predicted: np.ndarray
+          ) -> tuple[np.ndarray, np.ndarray]:
+    """Draw predictions and their own rows of ``table`` together: the gradients of both.
 
-    Returns the gradients of the predictions and of the table. ``expected`` is the
-    logarithm of how often each row is among the noise.
+    ``expected`` is the logarithm of how often a row is among the noise.
     """
-    pull = _sigmoid((predicted * table[own]).sum(axis=1) - expected[own]) - 1
-    push = _sigmoid(predicted @ table[noise].T - expected[noise])
-    back = pull[:, None] * table[own] + push @ table[noise]
-    gradient = np.zeros_like(table)
-    for rows, values in (_sums(own, pull[:, None] * predicted), _sums(noise, push.T @ predicted)):
-        gradient[rows] += values
-    return back, gradient / len(own)
+    rows = table.take(own, axis=0)
+    error = (_sigmoid(np.einsum("ij,ij->i", predicted, rows) - expected) - 1)[:, None]
+    return error * rows, error * predicted
 
 
-def _draw(random: np.random.Generator, cumulative: np.ndarray, size: int) -> np.ndarray:
-    drawn = np.searchsorted(cumulative, random.random(size) * cumulative[-1])
-    return np.minimum(drawn, len(cumulative) - 1)
+def _push(table: np.ndarray, noise: np.ndarray, expected: np.ndarray, predicted: np.ndarray
+          ) -> tuple[np.ndarray, np.ndarray]:
+    """Drive predictions and rows of noise apart: the gradients of both."""
+    rows = table[noise]
+    error = _sigmoid(predicted @ rows.T - expected)
+    return error @ rows, error.T @ predicted
+
+
+def _noise(random: np.random.Generator, words: int) -> np.ndarray:
+    """Different words, each equally likely."""
+    size = min(words, NOISE_WORDS)
+    return (random.integers(words) + np.arange(size) * (words // size)) % words
 
 
 class Trainer:
     """Noise-contrastive estimation of classes and of words within their class.
 
-    A batch shares its noise classes. Noise words are drawn evenly from the class
-    of each token, whose words are about equally frequent.
+    Each class counts as noise as often as it is expected among ``NOISE`` draws. The
+    tokens of a class share noise words, drawn evenly from the class, whose words are
+    about equally frequent.
     """
 
     def __init__(self, model: Model, seed: int):
         self.model, self.random = model, np.random.default_rng(seed)
-        self.cumulative = np.cumsum(model.shares)
-        self.expected = np.log(NOISE * model.shares).astype("f4")
+        self.expected = (NOISE * model.shares).astype("f4")
+        widths = np.diff(model.starts)
+        self.noise = np.log(np.minimum(widths, NOISE_WORDS) / widths).astype("f4")
         self.steps = np.full(len(model.weights), FIRST_STEP, "f4")
 
-    def _move(self, rows: np.ndarray, gradient: np.ndarray) -> None:
-        self.steps[rows] += (gradient ** 2).mean(axis=1)
-        self.model.weights[rows] -= (LEARNING_RATE * gradient
-                                     / np.sqrt(self.steps[rows])[:, None])
+    def _move(self, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
+        self.steps[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+        self.model.weights[rows] -= gradient * (LEARNING_RATE / np.sqrt(self.steps[rows]))[:, None]
 
     def step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         m, size = self.model, self.model.starts[-1]
+        order = np.argsort(targets)
+        contexts, targets = contexts[:, order], targets[order]
         predicted, own = m.predicted(contexts), m.classes_of(targets)
-        back, classes = _contrast(m.classes, self.expected,
-                                  _draw(self.random, self.cumulative, NOISE), predicted, own)
-
-        first, width = m.starts[own], np.diff(m.starts)[own]
-        several = np.flatnonzero(width > 1)
-        first, width = first[several, None], width[several, None]
-        noise = first + (self.random.random((len(several), NOISE_IN_CLASS)) * width).astype("i8")
-        words = np.hstack([targets[several, None], noise])
-        vectors, wanted = m.outputs[words], predicted[several]
-        scores = (vectors @ wanted[:, :, None])[:, :, 0]
-        error = _sigmoid(scores - np.log(NOISE_IN_CLASS / width).astype("f4"))
-        error[:, 0] -= 1
-        back[several] += (error[:, None] @ vectors)[:, 0]
-        outputs = (error[:, :, None] * wanted[:, None]).reshape(-1, DIMENSIONS + 1)
+
+        error, each = _sigmoid(predicted @ m.classes.T - np.log(self.expected)), np.arange(len(own))
+        pull = error[each, own] - 1
+        error *= self.expected
+        error[each, own] += pull
+        back, classes = error @ m.classes, error.T @ predicted / len(own)
+
+        words = np.zeros_like(m.outputs)
+        several = np.flatnonzero(np.diff(m.starts)[own] > 1)
+        if len(several):
+            more, pulled = _pull(m.outputs, targets[several], self.noise[own[several]],
+                                 predicted[several])
+            back[several] += more
+            rows, sums = _sums(targets[several], pulled)
+            words[rows] = sums
+        edges = np.flatnonzero(np.diff(own, prepend=-1, append=-1))
+        for start, end in zip(edges[:-1], edges[1:]):
+            first, last = m.starts[own[start]:own[start] + 2]
+            if last - first > 1:
+                noise = first + _noise(self.random, last - first)
+                more, pushed = _push(m.outputs, noise, self.noise[own[start]], predicted[start:end])
+                back[start:end] += more
+                words[noise] += pushed
 
         back[:, -1] = 0
-        mixing = np.stack([(back * m.inputs[c]).mean(axis=0) for c in contexts])
+        mixing = np.stack([np.einsum("ij,ij->j", back, m.inputs.take(c, axis=0)) / len(own)
+                           for c in contexts])
         inputs = np.concatenate([back * weight for weight in m.mixing])
         self._move(*_sums(contexts.ravel(), inputs))
-        if len(several):
-            rows, gradient = _sums(words.ravel(), outputs)
-            self._move(size + rows, gradient)
-        self._move(2 * size + np.arange(len(classes)), classes)
-        self._move(len(m.weights) - CONTEXT + np.arange(CONTEXT), mixing)
+        self._move(slice(size, 2 * size), words)
+        self._move(slice(2 * size, 2 * size + len(classes)), classes)
+        self._move(slice(len(m.weights) - CONTEXT, None), mixing)
 
 
 def _blocks(rows: np.ndarray, amounts: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
@@ -314,8 +335,8 @@ def train_round(docs: DataFrame, text_col: str, model: Model) -> Model:
                     targets.append(outcomes)
                 contexts, targets = np.concatenate(contexts, axis=1), np.concatenate(targets)
                 order = trainer.random.permutation(len(targets))
-                for at in range(0, len(order), BATCH):
-                    part = order[at:at + BATCH]
+                for at in range(0, len(order), TRAINED_AT_ONCE):
+                    part = order[at:at + TRAINED_AT_ONCE]
                     trainer.step(contexts[:, part], targets[part])
         learned = trainer.steps - np.float32(FIRST_STEP)
         rows = np.flatnonzero(learned > 0)
@@ -356,16 +377,18 @@ def _score_group(model: Model, tokens: np.ndarray, total: int, distinct: int
     shares = (counts + SMOOTHING) / (counts + SMOOTHING).sum()
     table = np.zeros((len(counts), DIMENSIONS + 1), "f4")
     table[:, -1] = np.log(shares)
-    steps, expected = np.full(len(table), FIRST_STEP, "f4"), np.log(GROUP_NOISE * shares).astype("f4")
-    random, cumulative = np.random.default_rng(len(tokens)), np.cumsum(shares)
+    steps, random = np.full(len(table), FIRST_STEP, "f4"), np.random.default_rng(len(tokens))
+    expected = np.float32(np.log(min(len(table), NOISE_WORDS) / len(table)))
     learned = random.permutation(learned)
     for at in range(0, len(learned), GROUP_BATCH):
         part = learned[at:at + GROUP_BATCH]
-        noise = _draw(random, cumulative, GROUP_NOISE)
-        _, gradient = _contrast(table, expected, noise, model.predicted(tokens["context"][part].T),
-                                own[part])
-        steps += (gradient ** 2).mean(axis=1)
-        table -= GROUP_RATE * gradient / np.sqrt(steps)[:, None]
+        predicted, noise = model.predicted(tokens["context"][part].T), _noise(random, len(table))
+        rows, sums = _sums(own[part], _pull(table, own[part], expected, predicted)[1])
+        gradient = np.zeros_like(table)
+        gradient[rows] = sums
+        gradient[noise] += _push(table, noise, expected, predicted)[1]
+        steps += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+        table -= gradient * (GROUP_RATE / np.sqrt(steps))[:, None]
     logs = np.empty(len(tokens))
     for at in range(0, len(tokens), BATCH):
         part = slice(at, at + BATCH)
