@@ -107,7 +107,7 @@ class Model:
     def start(cls, keys: np.ndarray, unigram: np.ndarray) -> Model:
         """A model that predicts ``unigram``: the shares of ``keys``, then those of the groups."""
         order, size = np.argsort(-unigram, kind="stable"), len(unigram)
-        places = np.empty(size, "i8")
+        places = np.empty(size, "i4")
         places[order] = np.arange(size)
         unigram = unigram[order]
         # Classes of equal sums of roots need the fewest comparisons for an average token.
@@ -171,7 +171,7 @@ class Model:
         Many texts at once are faster; ``contexts`` then joins those of each text.
         """
         contexts = self.contexts(outcomes) if contexts is None else contexts
-        order = np.argsort(outcomes, kind="stable")
+        order = np.argsort(outcomes)
         outcomes, contexts = outcomes[order], contexts[:, order]
         classes, logs = self.classes_of(outcomes), np.empty(len(outcomes))
         for at in range(0, len(outcomes), BATCH):
@@ -251,6 +251,7 @@ class Trainer:
     def __init__(self, model: Model, seed: int):
         self.model, self.random = model, np.random.default_rng(seed)
         self.expected = (NOISE * model.shares).astype("f4")
+        self.noise_classes = np.log(self.expected)
         widths = np.diff(model.starts)
         self.noise = np.log(np.minimum(widths, NOISE_WORDS) / widths).astype("f4")
         self.steps = np.full(len(model.weights), FIRST_STEP, "f4")
@@ -265,11 +266,18 @@ class Trainer:
         contexts, targets = contexts[:, order], targets[order]
         predicted, own = m.predicted(contexts), m.classes_of(targets)
 
-        error, each = _sigmoid(predicted @ m.classes.T - np.log(self.expected)), np.arange(len(own))
-        pull = error[each, own] - 1
-        error *= self.expected
-        error[each, own] += pull
-        back, classes = error @ m.classes, error.T @ predicted / len(own)
+        back, classes = np.empty_like(predicted), np.zeros_like(m.classes)
+        for at in range(0, len(own), BATCH):
+            part = slice(at, at + BATCH)
+            error = predicted[part] @ m.classes.T
+            error -= self.noise_classes
+            _sigmoid(error)
+            each = np.arange(len(error)), own[part]
+            pull = error[each] - 1
+            error *= self.expected
+            error[each] += pull
+            np.matmul(error, m.classes, out=back[part])
+            classes += error.T @ predicted[part]
 
         words = np.zeros_like(m.outputs)
         several = np.flatnonzero(np.diff(m.starts)[own] > 1)
@@ -294,7 +302,7 @@ class Trainer:
         inputs = np.concatenate([back * weight for weight in m.mixing])
         self._move(*_sums(contexts.ravel(), inputs))
         self._move(slice(size, 2 * size), words)
-        self._move(slice(2 * size, 2 * size + len(classes)), classes)
+        self._move(slice(2 * size, 2 * size + len(classes)), classes / len(own))
         self._move(slice(len(m.weights) - CONTEXT, None), mixing)
 
 
@@ -335,8 +343,7 @@ def train_round(docs: DataFrame, text_col: str, model: Model) -> Model:
                     targets.append(outcomes)
                 contexts, targets = np.concatenate(contexts, axis=1), np.concatenate(targets)
                 order = trainer.random.permutation(len(targets))
-                for at in range(0, len(order), TRAINED_AT_ONCE):
-                    part = order[at:at + TRAINED_AT_ONCE]
+                for part in np.array_split(order, max(1, len(order) // TRAINED_AT_ONCE)):
                     trainer.step(contexts[:, part], targets[part])
         learned = trainer.steps - np.float32(FIRST_STEP)
         rows = np.flatnonzero(learned > 0)
