@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import ODD, SMALL, assert_same_rows, duck_rows
 from sparklytics.plans import documents as D
@@ -102,3 +103,10 @@ def test_logistic_regression_invariants(spark):
     rows = {r["split"]: r for r in embeddings.logistic_regression(spark, SMALL).collect()}
     assert rows["train"]["n_rows"] + rows["test"]["n_rows"] == 500
     assert rows["train"]["accuracy"] >= 0.1
+
+
+def test_terms_of_a_document_are_counted_in_one_task(spark):
+    df = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(40)), "en") for i in range(12)],
+                               "doc_id bigint, text string, lang string").repartition(5)
+    places = D.doc_term_counts(df).select("doc_id", F.spark_partition_id()).distinct()
+    assert places.count() == 12
