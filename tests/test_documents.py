@@ -1,3 +1,4 @@
+import math
 import re
 
 import pytest
@@ -110,3 +111,10 @@ def test_terms_of_a_document_are_counted_in_one_task(spark):
                                "doc_id bigint, text string, lang string").repartition(5)
     places = D.doc_term_counts(df).select("doc_id", F.spark_partition_id()).distinct()
     assert places.count() == 12
+
+
+def test_weights_of_terms_in_repeated_documents(spark, monkeypatch):
+    monkeypatch.setattr(D, "MOST_FREQUENT_TERMS", 4)
+    df = spark.createDataFrame([(1, "a b"), (1, "A c"), (2, "a"), (3, None)], "doc_id bigint, text string")
+    assert_same_rows(D.tf_idf_table(df).select("doc_id", "term", "tf", "idf"), [
+        (1, "a", 2, math.log(4 / 3)), (1, "b", 1, math.log(2)), (1, "c", 1, math.log(2)), (2, "a", 1, math.log(4 / 3))])
