@@ -55,6 +55,9 @@ GROUP_RATE = 0.1
 TOKENS_AT_ONCE = 1_000_000
 # A token of a group: its document, word and context, and whether it is only scored.
 GROUPED = np.dtype([("row", "i8"), ("key", "u8"), ("context", "i4", (CONTEXT,)), ("held", "?")])
+DOCUMENTS_A_BLOCK = 10_000
+# What the tokens of some groups add to a document.
+ADDED = np.dtype([("row", "i8"), ("sums", "f8", (3,))])
 SMOOTHING = 0.1
 
 
@@ -404,6 +407,23 @@ def _score_group(model: Model, tokens: np.ndarray, total: int, distinct: int
     return counts[own], base[own], logs / np.log(10)
 
 
+def _packed(entries: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The different numbers in ``own``, and the entries of each as one value."""
+    order = np.argsort(own, kind="stable")
+    entries, own = entries[order], own[order]
+    edges = np.flatnonzero(np.diff(own, prepend=-1, append=-1))
+    return own[edges[:-1]], [entries[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
+
+
+def _add_up(added: list[np.ndarray]) -> np.ndarray:
+    """One entry for each document."""
+    added = np.concatenate(added)
+    rows, sums = _sums(added["row"], added["sums"])
+    total = np.empty(len(rows), ADDED)
+    total["row"], total["sums"] = rows, sums
+    return total
+
+
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Unigram and neural log10 probabilities of every text.
 
@@ -439,17 +459,16 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sums = "row long, copies long, n_tokens long, n_known long, base double, model double"
     id_type = docs.schema[0].dataType
     partial = T.StructType([T.StructField("id", id_type), *T.StructType.fromDDL(sums)])
-    mixed = T.StructType([*partial, *T.StructType.fromDDL("group long, tokens binary")])
+    mixed = T.StructType([*partial, *T.StructType.fromDDL("group long, packed binary")])
     partial_arrow, mixed_arrow = to_arrow_schema(partial), to_arrow_schema(mixed)
 
-    def pack(tokens: list[np.ndarray]) -> pa.RecordBatch:
-        tokens = np.concatenate(tokens)
-        own = tokens["key"].view("i8") % groups
-        order = np.argsort(own, kind="stable")
-        tokens, own = tokens[order], own[order]
-        edges = np.flatnonzero(np.diff(own, prepend=-1, append=-1))
-        parts = [tokens[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
-        return _batch(mixed_arrow, len(parts), group=own[edges[:-1]], tokens=parts)
+    def pack(entries: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
+        group, parts = _packed(entries, own)
+        return _batch(mixed_arrow, len(parts), group=group, packed=parts)
+
+    def pack_tokens(held: list[np.ndarray]) -> pa.RecordBatch:
+        tokens = np.concatenate(held)
+        return pack(tokens, tokens["key"].view("i8") % groups)
 
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each document, and the tokens that their groups will score."""
@@ -480,53 +499,77 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 held.append(found)
                 size += len(found)
                 if size >= TOKENS_AT_ONCE:
-                    yield pack(held)
+                    yield pack_tokens(held)
                     held, size = [], 0
         if size:
-            yield pack(held)
-
-    def add_up(scored: list[tuple]) -> pa.RecordBatch:
-        rows, known, base, logs = (np.concatenate(values) for values in zip(*scored))
-        rows, added = _sums(rows, np.stack([known, base, logs], axis=1))
-        nothing = np.zeros(len(rows), "i8")
-        return _batch(partial_arrow, len(rows), row=rows, copies=nothing, n_tokens=nothing,
-                      n_known=added[:, 0].astype("i8"), base=added[:, 1], model=added[:, 2])
+            yield pack_tokens(held)
 
     def score_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pass the rows of documents on, and score the tokens of one group after the other."""
+        """Pass the rows of documents on, and score the tokens of one group after the other.
+
+        What they add to the documents of a block is packed into one row.
+        """
         group, parts, scored, size = None, [], [], 0
 
         def finish() -> None:
             tokens = np.frombuffer(b"".join(parts), GROUPED)
             known, base, logs = _score_group(model, tokens, total, distinct)
-            scored.append((tokens["row"], known > 0, base, logs))
+            added = np.empty(len(tokens), ADDED)
+            added["row"], added["sums"] = tokens["row"], np.stack([known > 0, base, logs], axis=1)
+            scored.append(added)
+
+        def flush() -> pa.RecordBatch:
+            added = _add_up(scored)
+            return pack(added, added["row"] % blocks)
 
         for batch in batches:
             whole = batch.filter(pc.less(batch.column("group"), 0))
             if whole.num_rows:
-                yield whole.select(partial_arrow.names)
+                yield whole
             rest = batch.filter(pc.greater_equal(batch.column("group"), 0))
-            for own, tokens in zip(rest.column("group").to_pylist(), rest.column("tokens")):
+            for own, tokens in zip(rest.column("group").to_pylist(), rest.column("packed")):
                 if parts and own != group:
                     finish()
-                    size, parts = size + len(scored[-1][0]), []
+                    size, parts = size + len(scored[-1]), []
                     if size >= TOKENS_AT_ONCE:
-                        yield add_up(scored)
+                        yield flush()
                         scored, size = [], 0
                 group = own
                 parts.append(tokens.as_py())
         if parts:
             finish()
         if scored:
-            yield add_up(scored)
+            yield flush()
 
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism,
-                int(mass.sum()) // TOKENS_AT_ONCE + 1)
+    def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pass the rows of documents on, and one more for each with what its groups add."""
+        held, size, least = [], 0, TOKENS_AT_ONCE
+        for batch in batches:
+            whole = batch.filter(pc.less(batch.column("group"), 0))
+            if whole.num_rows:
+                yield whole.select(partial_arrow.names)
+            for packed in batch.column("packed").drop_null():
+                held.append(np.frombuffer(packed.as_py(), ADDED))
+                size += len(held[-1])
+                if size >= least:
+                    held = [_add_up(held)]
+                    size = len(held[0])
+                    least = size + TOKENS_AT_ONCE
+        if held:
+            added = _add_up(held)
+            nothing, sums = np.zeros(len(added), "i8"), added["sums"].T
+            yield _batch(partial_arrow, len(added), row=added["row"], copies=nothing,
+                         n_tokens=nothing, n_known=sums[0].astype("i8"), base=sums[1], model=sums[2])
+
+    workers = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(workers, int(mass.sum()) // TOKENS_AT_ONCE + 1)
+    blocks = max(workers, docs.count() // DOCUMENTS_A_BLOCK + 1)
     summed = (docs.withColumn("row", F.xxhash64(id_col, "__text"))
               .withColumn("held", held_out(F.col(id_col)))
               .mapInArrow(score_frequent, mixed)
               .repartition(tasks, "group").sortWithinPartitions("group")
-              .mapInArrow(score_groups, partial)
+              .mapInArrow(score_groups, mixed)
+              .repartition(blocks, "group").mapInArrow(add_blocks, partial)
               .groupBy("row").agg(F.max("id").alias("id"), *[
                   F.sum(c).alias(c) for c in ("copies", "n_tokens", "n_known", "base", "model")]))
     each = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))

@@ -215,6 +215,17 @@ def test_scores(spark, monkeypatch):
     assert log_bilinear.score_documents(empty).count() == 0
 
 
+def test_sums_of_many_documents_share_a_row():
+    tokens = np.zeros(30_000, log_bilinear.ADDED)
+    tokens["row"], tokens["sums"] = np.arange(30_000) % 10_000 - 5000, [1, -2, -3]
+    added = log_bilinear._add_up([tokens[:7000], tokens[7000:]])
+    blocks, parts = log_bilinear._packed(added, added["row"] % 4)
+    assert blocks.tolist() == [0, 1, 2, 3]
+    read = np.concatenate([np.frombuffer(part, log_bilinear.ADDED) for part in parts])
+    assert sorted(read["row"].tolist()) == list(range(-5000, 5000))
+    assert (read["sums"] == [3, -6, -9]).all()
+
+
 def test_words_of_a_group_are_normalised_and_learned():
     r = np.random.default_rng(3)
     model = log_bilinear.Model.start(np.arange(4, dtype="u8"), np.full(5, 0.2))
