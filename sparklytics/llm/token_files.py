@@ -9,7 +9,6 @@ An index table says in which file and where each document stands.
 
 from __future__ import annotations
 
-import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -22,49 +21,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparklytics.llm.chunk_cache import ChunkCache
+from sparklytics.llm.chunk_table import ChunkTable
 from sparklytics.llm.text_map import ROWS_AT_ONCE
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 128
 LONGEST_SMALL_VOCABULARY = 1 << 16
-SPACE = "Ġ"  # how byte-level vocabularies write a space
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str):
-    """A function from texts to their ids (unsigned 32 bits), and the vocabulary's size."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-
-    after_space = np.zeros(tokenizer.get_vocab_size(), bool)
-    after_space[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
-
-    def pack(strings: list[str]) -> list[bytes]:
-        text = "".join(strings)
-        together = text.count(" ") == len(strings) and all(s[:1] == " " for s in strings)
-        ids = [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(
-            [text] if together else strings, add_special_tokens=False)]
-        if not together:
-            return [x.tobytes() for x in ids]
-        # One call for many words; each begins with the token that holds its space.
-        packed, starts = ids[0].tobytes(), np.flatnonzero(after_space[ids[0]]) * 4
-        edges = [*starts.tolist(), len(packed)]
-        return [packed[a:b] for a, b in zip(edges, edges[1:])]
-
-    words = ChunkCache(pack)
-
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        whole = [any(s in text for s in special) for text in texts]
-        packed = iter(words.encode_all([t for t, w in zip(texts, whole) if not w]))
-        return [np.frombuffer(pack([t])[0] if w else next(packed), "<u4")
-                for t, w in zip(texts, whole)]
-    return encode, tokenizer.get_vocab_size()
+def _encoder(path: str) -> ChunkTable:
+    """One table for all tasks of a process, so that later tasks find the words known."""
+    return ChunkTable(path)
 
 
 class SequenceWriter:
@@ -144,8 +112,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                         ("n_tokens", pa.int64())])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, size = _encoder(tokenizer)
-        id_type = pa.uint16() if size <= LONGEST_SMALL_VOCABULARY else pa.uint32()
+        encoder = _encoder(tokenizer)
+        id_type = pa.uint16() if encoder.size <= LONGEST_SMALL_VOCABULARY else pa.uint32()
         files, base = pa.fs.FileSystem.from_uri(folder)
         name = f"part-{TaskContext.get().partitionId():06d}.arrow"
         draft = f"{base}/.{name}-{uuid.uuid4().hex}"
@@ -157,7 +125,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                     sink = files.open_output_stream(draft)
                     writer = SequenceWriter(sink, id_type, length, per_batch)
                 first, counts = [], []
-                for ids in encode(part.column(1).to_pylist()):
+                for ids in encoder.encode(part.column(1)):
                     ids = np.append(ids, np.uint32(end_id))
                     first.append(writer.add(ids))
                     counts.append(len(ids))
