@@ -18,9 +18,10 @@ exact and normalised.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sparklytics.llm.shingles import word_hashes
+from sparklytics.llm.shingles import folded_word_hashes
 from sparklytics.llm.text_map import ROWS_AT_ONCE
 from sparklytics.session import reliable_checkpoint
 
@@ -61,9 +62,9 @@ ADDED = np.dtype([("row", "i8"), ("sums", "f8", (3,))])
 SMOOTHING = 0.1
 
 
-def token_keys(text: str) -> np.ndarray:
-    """A 64-bit key for each lower-cased word, then one for the end of the text."""
-    return np.append(word_hashes(text, fold_case=True), END)
+def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit key for each lower-cased word and each end of a text, and the tokens of each text."""
+    return folded_word_hashes(texts.to_pylist(), END)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -83,8 +84,8 @@ def count_tokens(docs: DataFrame, text_col: str) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), pa.array(counts)],
                                               schema=schema)
         for batch in batches:
-            for text in batch.column(0):
-                held.append(token_keys(text.as_py()))
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                held.append(token_keys(batch.column(0).slice(start, ROWS_AT_ONCE))[0])
                 size += len(held[-1])
                 if size >= COUNTED_AT_ONCE:
                     yield flush()
@@ -105,6 +106,7 @@ class Model:
     starts: np.ndarray   # first outcome of each class, then the number of outcomes
     shares: np.ndarray   # share of each class
     weights: np.ndarray  # rows of the four tables below, each a vector and a bias
+    _index: pd.Index | None = field(default=None, init=False, repr=False)
 
     @classmethod
     def start(cls, keys: np.ndarray, unigram: np.ndarray) -> Model:
@@ -144,22 +146,32 @@ class Model:
 
     def entries(self, tokens: np.ndarray) -> np.ndarray:
         """The place of each token among ``keys``, or behind them that of its group."""
-        groups = len(self.keys) + tokens.view("i8") % (len(self.places) - len(self.keys))
-        if not len(self.keys):
-            return groups
-        place = np.minimum(np.searchsorted(self.keys, tokens), len(self.keys) - 1)
-        return np.where(self.keys[place] == tokens, place, groups)
+        if self._index is None:
+            self._index = pd.Index(self.keys)
+        place = self._index.get_indexer(tokens)
+        others = np.flatnonzero(place < 0)
+        groups = len(self.places) - len(self.keys)
+        place[others] = len(self.keys) + tokens[others].view("i8") % groups
+        return place
 
     def outcomes(self, tokens: np.ndarray) -> np.ndarray:
         return self.places[self.entries(tokens)]
 
-    def contexts(self, outcomes: np.ndarray) -> np.ndarray:
-        """The outcomes before each token; before the text stands its end sign."""
-        padded = np.concatenate([np.repeat(outcomes[-1:], CONTEXT), outcomes])
-        return np.stack([padded[CONTEXT - 1 - j:len(padded) - 1 - j] for j in range(CONTEXT)])
+    def contexts(self, outcomes: np.ndarray, starts: np.ndarray | int = 0) -> np.ndarray:
+        """The outcomes before each token; before each text stands its end sign.
+
+        ``starts`` has the first token of each text; all texts end alike.
+        """
+        found = np.empty((CONTEXT, len(outcomes)), outcomes.dtype)
+        for j, before in enumerate(found, 1):
+            before[j:] = outcomes[:-j]
+            for i in range(j):
+                before[np.minimum(starts + i, len(outcomes) - 1)] = outcomes[-1]
+        return found
 
-    def classes_of(self, outcomes: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.starts, outcomes, side="right") - 1
+    def edges(self, outcomes: np.ndarray) -> np.ndarray:
+        """Where each class starts among sorted outcomes, and where the last one ends."""
+        return np.searchsorted(outcomes, self.starts.astype(outcomes.dtype))
 
     def predicted(self, contexts: np.ndarray) -> np.ndarray:
         """The predicted vectors, with a one for the bias."""
@@ -176,26 +188,34 @@ class Model:
         contexts = self.contexts(outcomes) if contexts is None else contexts
         order = np.argsort(outcomes)
         outcomes, contexts = outcomes[order], contexts[:, order]
-        classes, logs = self.classes_of(outcomes), np.empty(len(outcomes))
+        edges, logs = self.edges(outcomes), np.empty(len(outcomes))
+        own = np.repeat(np.arange(len(self.classes)), np.diff(edges))
         for at in range(0, len(outcomes), BATCH):
             part = slice(at, at + BATCH)
-            vectors, own = self.predicted(contexts[:, part]), classes[part]
-            logs[part] = _log_softmax(vectors @ self.classes.T, own)
-            edges = np.flatnonzero(np.diff(own, prepend=-1, append=-1))
-            for start, end in zip(edges[:-1], edges[1:]):
-                first, last = self.starts[own[start]:own[start] + 2]
-                if last - first > 1:
-                    logs[at + start:at + end] += _log_softmax(
-                        vectors[start:end] @ self.outputs[first:last].T,
-                        outcomes[at + start:at + end] - first)
+            vectors = self.predicted(contexts[:, part])
+            logs[part] = _log_softmax(vectors, self.classes, own[part])
+            for k in range(own[at], own[part][-1] + 1):
+                start, end = max(edges[k], at), min(edges[k + 1], at + BATCH)
+                first, last = self.starts[k:k + 2]
+                if start < end and last - first > 1:
+                    logs[start:end] += _log_softmax(vectors[start - at:end - at],
+                                                    self.outputs[first:last],
+                                                    outcomes[start:end] - first)
         out = np.empty(len(outcomes))
         out[order] = logs
         return out
 
 
-def _log_softmax(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """The log-probability of the entry ``own`` of each row; overwrites ``scores``."""
-    if np.abs(scores).max(initial=0) > 60:  # else no exponential leaves the range of 32 bits
+def _largest(vectors: np.ndarray) -> float:
+    """The length of the longest vector."""
+    return np.einsum("ij,ij->i", vectors, vectors).max(initial=0) ** 0.5
+
+
+def _log_softmax(vectors: np.ndarray, table: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The log-probability of row ``own`` of the table for each vector."""
+    scores = vectors @ table.T
+    # No score exceeds the product of the lengths; up to 60 no exponential leaves the range of 32 bits.
+    if not _largest(vectors) * _largest(table) <= 60:
         scores -= scores.max(axis=1, keepdims=True)
     chosen = scores[np.arange(len(scores)), own]
     return chosen - np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], scores.dtype))
@@ -209,32 +229,26 @@ def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return rows[starts], np.add.reduceat(values.take(order, axis=0), starts, axis=0)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    """Overwrites ``x``."""
-    x *= 0.5
-    np.tanh(x, out=x)
-    x += 1
-    x *= 0.5
-    return x
+def _sums_of_rows(rows: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_sums``, for rows of a table of ``size`` rows; it needs no sorting."""
+    used = np.zeros(size, bool)
+    used[rows] = True
+    different, width = np.flatnonzero(used), values.shape[1]
+    places = np.empty(size, "i8")
+    places[different] = np.arange(0, len(different) * width, width)
+    entries = places.take(rows)[:, None] + np.arange(width)
+    sums = np.bincount(entries.ravel(), values.ravel(), len(different) * width)
+    return different, sums.astype(values.dtype).reshape(-1, width)
 
 
-def _pull(table: np.ndarray, own: np.ndarray, expected: np.ndarray, predicted: np.ndarray
-          ) -> tuple[np.ndarray, np.ndarray]:
-    """Draw predictions and their own rows of ``table`` together: the gradients of both.
+def _halved(table: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Rows whose product with a prediction is half of the score less ``expected``.
 
-    ``expected`` is the logarithm of how often a row is among the noise.
+    The hyperbolic tangent of it, plus one, is twice the probability that a row is not noise.
     """
-    rows = table.take(own, axis=0)
-    error = (_sigmoid(np.einsum("ij,ij->i", predicted, rows) - expected) - 1)[:, None]
-    return error * rows, error * predicted
-
-
-def _push(table: np.ndarray, noise: np.ndarray, expected: np.ndarray, predicted: np.ndarray
-          ) -> tuple[np.ndarray, np.ndarray]:
-    """Drive predictions and rows of noise apart: the gradients of both."""
-    rows = table[noise]
-    error = _sigmoid(predicted @ rows.T - expected)
-    return error @ rows, error.T @ predicted
+    rows = table / 2
+    rows[..., -1] -= expected / 2
+    return rows
 
 
 def _noise(random: np.random.Generator, words: int) -> np.ndarray:
@@ -255,8 +269,9 @@ class Trainer:
         self.model, self.random = model, np.random.default_rng(seed)
         self.expected = (NOISE * model.shares).astype("f4")
         self.noise_classes = np.log(self.expected)
-        widths = np.diff(model.starts)
-        self.noise = np.log(np.minimum(widths, NOISE_WORDS) / widths).astype("f4")
+        self.widths = np.diff(model.starts)
+        self.several = self.widths > 1
+        self.noise = np.log(np.minimum(self.widths, NOISE_WORDS) / self.widths).astype("f4")
         self.steps = np.full(len(model.weights), FIRST_STEP, "f4")
 
     def _move(self, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
@@ -267,43 +282,45 @@ class Trainer:
         m, size = self.model, self.model.starts[-1]
         order = np.argsort(targets)
         contexts, targets = contexts[:, order], targets[order]
-        predicted, own = m.predicted(contexts), m.classes_of(targets)
+        predicted, edges = m.predicted(contexts), m.edges(targets)
+        own = np.repeat(np.arange(len(m.classes)), np.diff(edges))
 
+        half = self.expected[:, None] / 2
+        halved, weighted = _halved(m.classes, self.noise_classes), m.classes * half
         back, classes = np.empty_like(predicted), np.zeros_like(m.classes)
-        for at in range(0, len(own), BATCH):
-            part = slice(at, at + BATCH)
-            error = predicted[part] @ m.classes.T
-            error -= self.noise_classes
-            _sigmoid(error)
+        for at in range(0, len(own), BATCH // 2):  # so many scores stay in a processor's cache
+            part = slice(at, at + BATCH // 2)
+            error = predicted[part] @ halved.T
+            np.tanh(error, out=error)
+            error += 1
             each = np.arange(len(error)), own[part]
-            pull = error[each] - 1
-            error *= self.expected
-            error[each] += pull
-            np.matmul(error, m.classes, out=back[part])
+            error[each] += (error[each] - 2) / self.expected[own[part]]
+            np.matmul(error, weighted, out=back[part])
             classes += error.T @ predicted[part]
-
+        classes *= half
+
+        # The words of a class: predictions are drawn to their own and driven from noise.
+        rows = m.outputs.take(targets, axis=0)
+        pull = np.tanh((np.einsum("ij,ij->i", predicted, rows) - self.noise[own]) / 2) / 2 - 0.5
+        pull *= self.several[own]
+        rows *= pull[:, None]
+        back += rows
         words = np.zeros_like(m.outputs)
-        several = np.flatnonzero(np.diff(m.starts)[own] > 1)
-        if len(several):
-            more, pulled = _pull(m.outputs, targets[several], self.noise[own[several]],
-                                 predicted[several])
-            back[several] += more
-            rows, sums = _sums(targets[several], pulled)
-            words[rows] = sums
-        edges = np.flatnonzero(np.diff(own, prepend=-1, append=-1))
-        for start, end in zip(edges[:-1], edges[1:]):
-            first, last = m.starts[own[start]:own[start] + 2]
-            if last - first > 1:
-                noise = first + _noise(self.random, last - first)
-                more, pushed = _push(m.outputs, noise, self.noise[own[start]], predicted[start:end])
-                back[start:end] += more
-                words[noise] += pushed
+        rows, sums = _sums_of_rows(targets, predicted * pull[:, None], size)
+        words[rows] = sums
+        for k in np.flatnonzero((np.diff(edges) > 0) & self.several):
+            part, noise = slice(*edges[k:k + 2]), m.starts[k] + _noise(self.random, self.widths[k])
+            rows = m.outputs[noise]
+            error = np.tanh(predicted[part] @ _halved(rows, self.noise[k]).T)
+            error += 1
+            back[part] += error @ (rows / 2)
+            words[noise] += error.T @ predicted[part] / 2
 
         back[:, -1] = 0
         mixing = np.stack([np.einsum("ij,ij->j", back, m.inputs.take(c, axis=0)) / len(own)
                            for c in contexts])
         inputs = np.concatenate([back * weight for weight in m.mixing])
-        self._move(*_sums(contexts.ravel(), inputs))
+        self._move(*_sums_of_rows(contexts.ravel(), inputs, size))
         self._move(slice(size, 2 * size), words)
         self._move(slice(2 * size, 2 * size + len(classes)), classes / len(own))
         self._move(slice(len(m.weights) - CONTEXT, None), mixing)
@@ -339,12 +356,9 @@ def train_round(docs: DataFrame, text_col: str, model: Model) -> Model:
         trainer = Trainer(own, 1)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                contexts, targets = [], []
-                for text in batch.column(0).slice(start, ROWS_AT_ONCE):
-                    outcomes = own.outcomes(token_keys(text.as_py()))
-                    contexts.append(own.contexts(outcomes))
-                    targets.append(outcomes)
-                contexts, targets = np.concatenate(contexts, axis=1), np.concatenate(targets)
+                tokens, lengths = token_keys(batch.column(0).slice(start, ROWS_AT_ONCE))
+                targets = own.outcomes(tokens)
+                contexts = own.contexts(targets, np.cumsum(lengths) - lengths)
                 order = trainer.random.permutation(len(targets))
                 for part in np.array_split(order, max(1, len(order) // TRAINED_AT_ONCE)):
                     trainer.step(contexts[:, part], targets[part])
@@ -390,19 +404,25 @@ def _score_group(model: Model, tokens: np.ndarray, total: int, distinct: int
     steps, random = np.full(len(table), FIRST_STEP, "f4"), np.random.default_rng(len(tokens))
     expected = np.float32(np.log(min(len(table), NOISE_WORDS) / len(table)))
     learned = random.permutation(learned)
-    for at in range(0, len(learned), GROUP_BATCH):
-        part = learned[at:at + GROUP_BATCH]
-        predicted, noise = model.predicted(tokens["context"][part].T), _noise(random, len(table))
-        rows, sums = _sums(own[part], _pull(table, own[part], expected, predicted)[1])
-        gradient = np.zeros_like(table)
-        gradient[rows] = sums
-        gradient[noise] += _push(table, noise, expected, predicted)[1]
-        steps += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-        table -= gradient * (GROUP_RATE / np.sqrt(steps))[:, None]
+    contexts, owned = np.ascontiguousarray(tokens["context"].T), own[learned]
+    for at in range(0, len(learned), BATCH):
+        vectors = model.predicted(contexts[:, learned[at:at + BATCH]])
+        for start in range(0, len(vectors), GROUP_BATCH):
+            predicted = vectors[start:start + GROUP_BATCH]
+            words, noise = owned[at + start:at + start + len(predicted)], _noise(random, len(table))
+            halved = _halved(table, expected)
+            pull = np.tanh(np.einsum("ij,ij->i", predicted, halved.take(words, axis=0))) / 2 - 0.5
+            error = np.tanh(predicted @ halved[noise].T)
+            error += 1
+            rows, gradient = np.append(words, noise), np.concatenate(
+                [predicted * pull[:, None], error.T @ predicted / 2])
+            rows, gradient = _sums_of_rows(rows, gradient, len(table))
+            steps[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+            table[rows] -= gradient * (GROUP_RATE / np.sqrt(steps[rows]))[:, None]
     logs = np.empty(len(tokens))
     for at in range(0, len(tokens), BATCH):
         part = slice(at, at + BATCH)
-        logs[part] = _log_softmax(model.predicted(tokens["context"][part].T) @ table.T, own[part])
+        logs[part] = _log_softmax(model.predicted(contexts[:, part]), table, own[part])
     base = np.log10((counts + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
     return counts[own], base[own], logs / np.log(10)
 
@@ -476,12 +496,10 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                texts = [token_keys(text.as_py()) for text in part.column(1)]
-                tokens, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
+                tokens, lengths = token_keys(part.column(1))
                 entries = model.entries(tokens)
                 outcomes, starts = model.places[entries], np.cumsum(lengths) - lengths
-                contexts = np.concatenate([model.contexts(outcomes[a:a + b])
-                                           for a, b in zip(starts, lengths)], axis=1)
+                contexts = model.contexts(outcomes, starts)
                 logs = model.log_probabilities(outcomes, contexts) / np.log(10)
                 grouped, rows = entries >= len(keys), part.column(2).to_numpy()
                 yield _batch(

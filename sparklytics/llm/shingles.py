@@ -7,7 +7,7 @@ from functools import lru_cache
 import numpy as np
 
 SHINGLE_WORDS = 5
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 16  # its arrays stay in a processor's cache
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BLANKS = bytes(32 if 9 <= c <= 13 else c for c in range(256))
@@ -27,34 +27,59 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(powers, axis=1, dtype="u8"))
 
 
-def _hash_block(data: bytes) -> np.ndarray:
+def _hash_block(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the first byte of each word."""
     codes = np.frombuffer(data, "u1")
-    edges = np.flatnonzero(np.diff(codes != 32, prepend=False, append=False))
+    blank = np.ones(len(codes) + 2, bool)
+    np.equal(codes, 32, out=blank[1:-1])
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[::2], edges[1::2]
     powers, inverse = _powers(1 << max(12, len(data).bit_length()))
     sums = np.zeros(len(codes) + 1, "u8")
     np.cumsum((codes + np.uint64(1)) * powers[:len(codes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    return mix((sums[ends] - sums[starts]) * inverse[starts]), codes[starts]
 
 
-def word_hashes(text: str, fold_case: bool = False) -> np.ndarray:
-    """A 64-bit hash of each word; words are separated by ASCII white space.
-
-    ``fold_case`` makes A-Z equal to a-z.
+def _hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the first byte of each word.
 
     Works in blocks that end between words, so memory follows the longest word
     or a fixed block, not the text.
     """
-    data = text.encode("utf-8", "replace").translate(_BLANKS)
-    data = data.lower() if fold_case else data
-    hashes, at = [], 0
+    found, at = [(np.zeros(0, "u8"), np.zeros(0, "u1"))], 0
     while at < len(data):
         end = at + BLOCK_BYTES
         if end < len(data):
             end = data.rfind(b" ", at, end) + 1 or data.find(b" ", end) + 1 or len(data)
-        hashes.append(_hash_block(data[at:end]))
+        found.append(_hash_block(data[at:end]))
         at = end
-    return np.concatenate(hashes) if hashes else np.zeros(0, "u8")
+    if len(found) == 2:
+        return found[1]
+    hashes, first = zip(*found)
+    return np.concatenate(hashes), np.concatenate(first)
+
+
+def _plain(text: str) -> bytes:
+    return text.encode("utf-8", "replace").translate(_BLANKS)
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word; words are separated by ASCII white space."""
+    return _hash_words(_plain(text))[0]
+
+
+def folded_word_hashes(texts: list[str], end: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts in a row, A-Z as a-z and ``end`` after each text.
+
+    Also returns how many hashes each text has, its end included. Short texts
+    are hashed together, which is faster than one by one.
+    """
+    # No text holds a tab any more, so a tab can stand for the end of a text.
+    data = b"".join(part for text in texts for part in (_plain(text), b" \t "))
+    hashes, first = _hash_words(data.lower())
+    ends = np.flatnonzero(first == 9)
+    hashes[ends] = end
+    return hashes, np.diff(ends, prepend=-1)
 
 
 def shingles(text: str, words: int = SHINGLE_WORDS) -> np.ndarray:

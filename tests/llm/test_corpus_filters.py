@@ -6,12 +6,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sparklytics.llm import dart_minhash, decontamination, log_bilinear, preference_format, quality_rules
 from sparklytics.llm.graph_classes import components
+from sparklytics.llm.shingles import word_hashes
 from sparklytics.llm.text_statistics import with_text_statistics
 
 WORDS = [a + b for a in "bcdfgklmnprst" for b in ("a", "e", "io", "u")]
@@ -244,6 +246,21 @@ def test_words_of_a_group_are_normalised_and_learned():
     assert counts[3003] == 0 and base[3003] == pytest.approx(math.log10(0.1 / 5000.8))
 
 
+def test_short_texts_are_read_together():
+    texts = ["A b\tc", "", " \n ", "\u00c9 \u2003x", "w" * 100_000 + " W", "z " * 70_000, "a"]
+    keys, lengths = log_bilinear.token_keys(pa.array(texts))
+    model = log_bilinear.Model.start(np.sort(keys[[0, 1, -1]]), np.full(6, 1 / 6))
+    outcomes = model.outcomes(keys)
+    starts = np.cumsum(lengths) - lengths
+    contexts = model.contexts(outcomes, starts)
+    assert lengths.tolist() == [4, 1, 1, 3, 3, 70_001, 2]
+    for text, start, length in zip(texts, starts, lengths, strict=True):
+        own = slice(start, start + length)
+        folded = "".join(c.lower() if c < "\x80" else c for c in text)
+        assert keys[own].tolist() == [*word_hashes(folded).tolist(), log_bilinear.END]
+        assert (contexts[:, own] == model.contexts(outcomes[own])).all()
+
+
 def test_model_is_normalised():
     model = log_bilinear.Model.start(np.array([3, 5, 9], "u8"), np.array([0.4, 0.3, 0.2, 0.1]))
     trainer = log_bilinear.Trainer(model, 0)
