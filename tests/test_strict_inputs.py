@@ -44,6 +44,30 @@ def test_long_labelled_points(spark):
     assert rows(bad) == [("(1,[1,,2])",)]
 
 
+def test_odd_labelled_points(spark):
+    # made-up lines for the test
+    well = ["( 1 , [ 1.5 , -2e3\t,\n.5 ] )", "(+1.,[ ])", "(0,[1e999])", "(0,[1])\u2028", "(0,[1])", "(0,[1])"]
+    odd = [None, "", "(1,[NaN])", "(1,[1d])", "(1,[1 2])", "(1,[\t1])", "(1,[1],2)", "(,[1])", "(1,[.])", "(1,[1,])"]
+    good, bad = parse_labeled_points(spark.createDataFrame([(x,) for x in well + odd], "value string"))
+    assert sorted(rows(good)) == [(0.0, [1.0]), (0.0, [1.0]), (0.0, [1.0]), (0.0, [math.inf]),
+                                  (1.0, []), (1.0, [1.5, -2000.0, 0.5])]
+    assert sorted(rows(bad), key=str) == sorted([(x,) for x in odd], key=str)
+
+
+def test_labelled_lines_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    lines = spark.createDataFrame([("(1,[2])",), ("(1,[2,3])",), ("1,2",)], "value string")
+    good, bad = parse_labeled_points(lines.mapInArrow(counted, "value string"))
+    assert (len(rows(good)), len(rows(bad))) == (2, 1)
+    assert computed.value == 3
+
+
 def test_absent_features_count_as_zero(spark):
     points = parse_libsvm(spark.createDataFrame([("1 1:1",), ("0 2:5",), ("1 1:1",), ("0 2:5",)],
                                                 "line string"))
