@@ -118,3 +118,22 @@ def test_weights_of_terms_in_repeated_documents(spark, monkeypatch):
     df = spark.createDataFrame([(1, "a b"), (1, "A c"), (2, "a"), (3, None)], "doc_id bigint, text string")
     assert_same_rows(D.tf_idf_table(df).select("doc_id", "term", "tf", "idf"), [
         (1, "a", 2, math.log(4 / 3)), (1, "b", 1, math.log(2)), (1, "c", 1, math.log(2)), (2, "a", 1, math.log(4 / 3))])
+
+
+def test_tasks_that_count_terms_grow_with_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(D, "TEXT_BYTES_IN_A_TASK", 16)
+    df = spark.createDataFrame([(i, "a b a") for i in range(20)] + [(20, None), (None, "c"), (None, "c d")],
+                               "doc_id bigint, text string")
+    n_texts, tasks = D.texts_and_tasks(df)
+    assert (n_texts, tasks) == (22, 1 + 104 // 16)
+    counts = D.document_term_counts(df, tasks)
+    assert counts.rdd.getNumPartitions() == tasks
+    assert_same_rows(counts.where("doc_id = 7 OR doc_id IS NULL"), [
+        (7, "a", 2), (7, "b", 1), (None, "c", 2), (None, "d", 1)])
+    assert D.texts_and_tasks(df.where("false")) == (0, 1)
+
+
+def test_weights_need_no_sorted_terms(spark):
+    df = spark.createDataFrame([(1, "a b"), (2, "a")], "doc_id bigint, text string")
+    plan = D.tf_idf_table(df)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
