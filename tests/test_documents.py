@@ -137,3 +137,13 @@ def test_weights_need_no_sorted_terms(spark):
     df = spark.createDataFrame([(1, "a b"), (2, "a")], "doc_id bigint, text string")
     plan = D.tf_idf_table(df)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_vocabulary_counts_in_tasks_sized_by_text(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(D, "TEXT_BYTES_IN_A_TASK", 500)
+    docs = [(i, "a b A") for i in range(300)] + [(0, "b c"), (300, "rare rare"), (301, None), (302, " ")]
+    spark.createDataFrame(docs, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = D.count_vectorize(spark, str(tmp_path))
+    assert len(got.inputFiles()) == 1 + (300 * 5 + 3 + 9 + 1) // 500
+    assert_same_rows(got.where("doc_id IN (0, 7) OR doc_id >= 300"), [
+        (0, 0, "a", 2), (0, 1, "b", 2), (7, 0, "a", 2), (7, 1, "b", 1)])
